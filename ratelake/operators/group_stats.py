@@ -37,11 +37,26 @@ def attach_group_mean(
     max_broadcast_groups: int = MAX_BROADCAST_GROUPS,
 ) -> DataFrame:
     """Add column `out`: the mean of `value` over all rows sharing the row's keys."""
-    stats = checkpointed(group_means(df, keys, value, out))
-    renamed = stats.select(
-        *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)], F.col(out)
+    return join_group_table(df, group_means(df, keys, value, out), keys, max_broadcast_groups)
+
+
+def join_group_table(
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_groups: int = MAX_BROADCAST_GROUPS,
+) -> DataFrame:
+    """Join a per-group table (one row per key tuple) onto every row of `df`.
+
+    Keys match null-safely. The table is materialised in the checkpoint folder and
+    broadcast only when its row count is within `max_broadcast_groups`.
+    """
+    table = checkpointed(table)
+    others = [c for c in table.columns if c not in keys]
+    renamed = table.select(
+        *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)], *others
     )
-    if stats.count() <= max_broadcast_groups:
+    if table.count() <= max_broadcast_groups:
         renamed = F.broadcast(renamed)
     cond = [df[k].eqNullSafe(renamed[f"__key_{i}"]) for i, k in enumerate(keys)]
     joined = df.join(renamed, on=cond, how="left")
