@@ -295,8 +295,7 @@ def backfill_lake(
     lake_io.write_lake(curated, paths.lake)
     rejected = dlq_rejected(tagged)
     if not rejected.isEmpty():
-        out = rejected.select(*lake_io.DEAD_LETTER_COLUMNS)
-        lake_io._dynamic_overwrite(out, paths.dead_letters, ["batch_id"])
+        lake_io.write_dead_letter_rows(rejected, paths.dead_letters)
     return lake_io.scan_lake(rows.sparkSession, paths.lake)
 
 

@@ -40,9 +40,10 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def write_lake(curated: DataFrame, root: str) -> None:
     """Write curated rows (row_id, batch_id and the 13 columns) into the lake.
 
-    Rows are rebalanced on the partition columns first: each folder gets few files,
-    and adaptive execution splits a country holding a large share of the rows over
-    several writers instead of one.
+    Rows are rebalanced on the partition columns first: each folder gets few
+    files, and adaptive execution sizes the writer tasks by data volume and splits
+    a country holding a large share of the rows over several writers instead of
+    one.
     """
     rows = curated.select(*LAKE_COLUMNS).hint("rebalance", *LAKE_PARTITION_COLUMNS)
     _dynamic_overwrite(rows, root, LAKE_PARTITION_COLUMNS)
@@ -85,10 +86,17 @@ def write_dead_letters(rejected: DataFrame, root: str, batch_id: int) -> bool:
     if rejected.isEmpty():
         return False
     rows = rejected.select(*RAW_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _dynamic_overwrite(rows.select(*DEAD_LETTER_COLUMNS), root, ["batch_id"])
+    write_dead_letter_rows(rows, root)
     return True
 
 
+def write_dead_letter_rows(rows: DataFrame, root: str) -> None:
+    """Write rejected rows that carry their batch_id, replacing only those batches."""
+    out = rows.select(*DEAD_LETTER_COLUMNS)
+    out = out.hint("rebalance", "batch_id")
+    _dynamic_overwrite(out, root, ["batch_id"])
+
+
 def scan_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, DEAD_LETTER_SCHEMA, root).select(*DEAD_LETTER_COLUMNS)
 
