@@ -7,8 +7,9 @@ map-side so no group is ever gathered in one place, and the small per-group tabl
 is joined back on the key with null-safe equality (null keys form one group).
 
 The join side is broadcast only after its row count is known to be under a bound;
-beyond it the join is a shuffle join on the key, where adaptive execution splits
-the partitions of hot keys (skew join) instead of loading one task with them.
+beyond it the join is a shuffled hash join on the key, where adaptive execution
+splits the partitions of hot keys (skew join) instead of loading one task with
+them.
 """
 
 from __future__ import annotations
@@ -58,6 +59,10 @@ def join_group_table(
     )
     if table.count() <= max_broadcast_groups:
         renamed = F.broadcast(renamed)
+    else:
+        # Both sides shuffle on the key; the per-group side is hashed per task and
+        # adaptive execution splits the partitions of hot keys on the row side.
+        renamed = renamed.hint("shuffle_hash")
     cond = [df[k].eqNullSafe(renamed[f"__key_{i}"]) for i, k in enumerate(keys)]
     joined = df.join(renamed, on=cond, how="left")
     return joined.drop(*[f"__key_{i}" for i in range(len(keys))])

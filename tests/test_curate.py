@@ -61,3 +61,13 @@ def test_entry_slice_has_expected_columns(spark):
     assert all(r.rating_diff_city > 0 and r.avg_rating >= 4.5 for r in rows)
     diffs = [r.rating_diff_city for r in rows]
     assert diffs == sorted(diffs, reverse=True)
+
+
+def test_shuffle_join_path_gives_the_same_means(spark):
+    from ratelake.operators.group_stats import attach_group_mean
+    from conftest import normalise
+
+    enc = C.encode_listing(C.dlq_valid(C.listing_rows(spark, data_dir("odd"))))
+    small = attach_group_mean(enc, ["city"], "avg_rating", "m")
+    large = attach_group_mean(enc, ["city"], "avg_rating", "m", max_broadcast_groups=1)
+    assert normalise(small.collect()) == normalise(large.collect())
