@@ -33,3 +33,61 @@ CASES = [
 def test_query_matches_reference_sql(spark, scale, query, sql):
     sf = data_dir(scale)
     assert_same_rows(query(spark, sf), sql, sf)
+
+
+def test_two_increments_then_empty_then_failure_and_retry(spark):
+    from ratelake.operators.quality import dlq_rejected, dlq_valid
+    from ratelake.session import new_run_dir
+    from ratelake.sources.topic import FolderTopic
+
+    sf = data_dir("sf0.001")
+    rows, _ = I._source(spark, sf)
+    ids = sorted(r.row_id for r in rows.select("row_id").collect())
+    cut = ids[len(ids) // 2]
+    root = new_run_dir(spark, "two-increments")
+    log = I.CommitLog(spark, f"{root}/log")  # no history: the first run starts at 0
+    paths = I.EtlPaths.under(root)
+    topic = FolderTopic(f"{root}/topic")
+
+    first = I.IncrementalEtl(rows.where(F.col("row_id") < cut), log, paths, topic, publish_cap=100)
+    r1 = first.run()
+    assert r1.plan.start_row == 0 and r1.plan.end_row == cut
+    assert r1.published.sent == 100 and r1.published.left_out == r1.batch_rows.count() - 100
+
+    grown = I.IncrementalEtl(rows, log, paths, topic, publish_cap=100)
+
+    def crash(stage):
+        if stage == "publish":
+            raise RuntimeError("stopped before the commit")
+
+    with pytest.raises(RuntimeError):
+        grown.run(on_stage=crash)
+    r2 = grown.run()
+    assert r2.plan.start_row == cut
+    r3 = grown.run()
+    assert not r3.plan.has_data and r3.batch_rows.count() == 0
+
+    entries = log.entries().orderBy("run_id").collect()
+    assert [e.status for e in entries] == ["committed", "failed", "committed"]
+    assert entries[1].start_row == entries[2].start_row == cut
+
+    lake = lake_io.scan_lake(spark, paths.lake)
+    assert lake.count() == dlq_valid(rows).count()
+    assert lake.select("row_id").distinct().count() == lake.count()
+    assert {r.batch_id for r in lake.select("batch_id").distinct().collect()} == {0, cut}
+    dead = lake_io.scan_dead_letters(spark, paths.dead_letters)
+    assert dead.count() == dlq_rejected(rows).count()
+    assert dead.select("row_id").distinct().count() == dead.count()
+    # The failed attempt published before crashing; delivery is at least once.
+    assert read_topic(spark, topic).count() == 300
+
+
+def test_rerun_after_commit_finds_nothing(spark):
+    etl = I.new_etl(spark, data_dir("sf0.001"), "rerun")
+    first = etl.run()
+    assert first.plan.has_data
+    again = etl.run()
+    assert not again.plan.has_data
+    assert etl.commit_log.entries().where(F.col("status") == "committed").count() == (
+        I._source(spark, data_dir("sf0.001"))[1].where(F.col("status") == "committed").count() + 1
+    )
