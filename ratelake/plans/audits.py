@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.numbers import is_number
 from ratelake.plans import incremental as I
-from ratelake.plans.curate import _NUM
+from ratelake.plans.curate import SQL_NUMBER
 from ratelake.schemas import CRITICAL_COLUMNS, NUMERIC_TEXT_COLUMNS
 from ratelake.session import new_run_dir
 from ratelake.sources import lake as lake_io
@@ -60,7 +60,7 @@ def rating_drift(lake: DataFrame) -> DataFrame:
 
 def committed_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a lake from the log and the remainder, then read committed batches."""
-    rows, history = I._source(spark, data_dir)
+    rows, history = I.source_tables(spark, data_dir)
     root = new_run_dir(spark, "committed-lake")
     log = I.CommitLog(spark, f"{root}/commit_log", history)
     I.backfill_lake(rows, log, I.EtlPaths.under(root))
@@ -69,7 +69,7 @@ def committed_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per increment and missing critical column."""
-    rows, history = I._source(spark, data_dir)
+    rows, history = I.source_tables(spark, data_dir)
     log = I.CommitLog(spark, None, history)
     ranges = log.committed_ranges()
     starts = sorted({s for s, _ in ranges} | {max((e for _, e in ranges), default=0)})
@@ -100,8 +100,8 @@ t AS (SELECT l.*, (SELECT max(s) FROM s WHERE s <= l.row_id) AS batch_id FROM li
 r AS (
   SELECT batch_id, 'restaurant_name' AS reason FROM t WHERE restaurant_name IS NULL UNION ALL
   SELECT batch_id, 'country' FROM t WHERE country IS NULL UNION ALL
-  SELECT batch_id, 'latitude' FROM t WHERE {_NUM.format(c='latitude')} IS NULL UNION ALL
-  SELECT batch_id, 'longitude' FROM t WHERE {_NUM.format(c='longitude')} IS NULL)
+  SELECT batch_id, 'latitude' FROM t WHERE {SQL_NUMBER.format(c='latitude')} IS NULL UNION ALL
+  SELECT batch_id, 'longitude' FROM t WHERE {SQL_NUMBER.format(c='longitude')} IS NULL)
 SELECT batch_id, reason, count(*) AS n_rows FROM r GROUP BY ALL
 """
 

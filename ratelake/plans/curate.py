@@ -187,7 +187,7 @@ def group_mean_table(curated_rows: DataFrame, keys: Sequence[str] = CITY_KEYS) -
 # ---- reference SQL (DuckDB) over the raw tables ------------------------------------
 
 # The number rule in SQL: a trimmed decimal numeral, else null.
-_NUM = (
+SQL_NUMBER = (
     "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
     "THEN CAST(trim({c}) AS DOUBLE) END"
 )
@@ -198,23 +198,24 @@ _PRICE = (
 )
 
 
-def _num(c: str) -> str:
-    return _NUM.format(c=c)
+def sql_number(c: str) -> str:
+    """The number rule applied to column `c`, in SQL."""
+    return SQL_NUMBER.format(c=c)
 
 
 ENCODED_VALID_SQL = f"""
 SELECT row_id, restaurant_name, country, city,
-       {_num('latitude')} AS latitude,
-       {_num('longitude')} AS longitude,
-       coalesce({_num('avg_rating')}, 0.0) AS avg_rating,
-       coalesce(CAST(trunc({_num('total_reviews_count')}) AS INTEGER), 0) AS total_reviews_count,
+       {sql_number('latitude')} AS latitude,
+       {sql_number('longitude')} AS longitude,
+       coalesce({sql_number('avg_rating')}, 0.0) AS avg_rating,
+       coalesce(CAST(trunc({sql_number('total_reviews_count')}) AS INTEGER), 0) AS total_reviews_count,
        {_PRICE.format(s=_STRIP.format(c='price_level'))} AS price_level_num,
        CASE WHEN claimed = 'Claimed' THEN 1 ELSE 0 END AS is_claimed,
        CASE WHEN vegetarian_friendly = 'Y' THEN 1 ELSE 0 END AS is_veg_friendly,
        CASE WHEN gluten_free = 'Y' THEN 1 ELSE 0 END AS is_gluten_free
 FROM listing_rows
 WHERE restaurant_name IS NOT NULL AND country IS NOT NULL
-  AND {_num('latitude')} IS NOT NULL AND {_num('longitude')} IS NOT NULL
+  AND {sql_number('latitude')} IS NOT NULL AND {sql_number('longitude')} IS NOT NULL
 """
 
 # Whole source curated as one increment.
@@ -230,13 +231,13 @@ FROM e
 VALID_LISTINGS_SQL = f"""
 SELECT * FROM listing_rows
 WHERE restaurant_name IS NOT NULL AND country IS NOT NULL
-  AND {_num('latitude')} IS NOT NULL AND {_num('longitude')} IS NOT NULL
+  AND {sql_number('latitude')} IS NOT NULL AND {sql_number('longitude')} IS NOT NULL
 """
 
 REJECTED_LISTINGS_SQL = f"""
 SELECT * FROM listing_rows
 WHERE NOT (restaurant_name IS NOT NULL AND country IS NOT NULL
-  AND {_num('latitude')} IS NOT NULL AND {_num('longitude')} IS NOT NULL)
+  AND {sql_number('latitude')} IS NOT NULL AND {sql_number('longitude')} IS NOT NULL)
 """
 
 PUBLISHED_COLUMNS_SQL = f"""
@@ -247,8 +248,8 @@ FROM ({CURATE_LISTINGS_SQL})
 """
 
 IMPUTED_NUMBERS_SQL = f"""
-SELECT row_id, coalesce({_num('avg_rating')}, 0.0) AS avg_rating,
-       coalesce({_num('total_reviews_count')}, 0.0) AS total_reviews_count
+SELECT row_id, coalesce({sql_number('avg_rating')}, 0.0) AS avg_rating,
+       coalesce({sql_number('total_reviews_count')}, 0.0) AS total_reviews_count
 FROM listing_rows
 """
 

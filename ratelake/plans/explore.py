@@ -12,7 +12,7 @@ from ratelake.functions.encoding import binary_flag, ordinal_encode
 from ratelake.functions.numbers import parse_number
 from ratelake.operators import profiling
 from ratelake.operators.quality import complete_cases
-from ratelake.plans.curate import _NUM, listing_rows
+from ratelake.plans.curate import SQL_NUMBER, listing_rows
 from ratelake.schemas import CORRELATION_COLUMNS, FLAG_RULES
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -137,7 +137,7 @@ def explore_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _n(c: str) -> str:
-    return _NUM.format(c=c)
+    return SQL_NUMBER.format(c=c)
 
 
 _RAW_ENCODED_SQL = f"""

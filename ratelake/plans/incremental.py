@@ -55,7 +55,7 @@ class CommitLog:
 
     def entries(self) -> DataFrame:
         if self.path:
-            appended = lake_io._read_or_empty(self.spark, COMMIT_LOG_SCHEMA, self.path)
+            appended = lake_io.read_parquet_or_empty(self.spark, COMMIT_LOG_SCHEMA, self.path)
         else:
             appended = self.spark.createDataFrame([], COMMIT_LOG_SCHEMA)
         cols = [f.name for f in COMMIT_LOG_SCHEMA.fields]
@@ -302,13 +302,14 @@ def backfill_lake(
 # ---- queries over a data folder -----------------------------------------------------
 
 
-def _source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def source_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listing source and the commit history in a data folder."""
     return read_table(spark, data_dir, "listing_rows"), read_table(spark, data_dir, "ingest_commits")
 
 
 def new_etl(spark: SparkSession, data_dir: str, label: str) -> IncrementalEtl:
     """An ETL over the folder's source and commit history, writing to a fresh folder."""
-    rows, history = _source(spark, data_dir)
+    rows, history = source_tables(spark, data_dir)
     root = new_run_dir(spark, label)
     return IncrementalEtl(
         rows,
@@ -320,7 +321,7 @@ def new_etl(spark: SparkSession, data_dir: str, label: str) -> IncrementalEtl:
 
 def next_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the next run starts and ends, its row count, and whether it has data."""
-    rows, history = _source(spark, data_dir)
+    rows, history = source_tables(spark, data_dir)
     offset = CommitLog(spark, None, history).committed_offset()
     start = F.lit(offset).cast("long")
     agg = rows.where(F.col("row_id") >= start).agg(
@@ -337,7 +338,7 @@ def next_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def increment_rows(spark: SparkSession, data_dir: str, start_row: int | None = None,
                    end_row: int | None = None) -> DataFrame:
     """Source rows in [start_row, end_row); by default those after the committed offset."""
-    rows, history = _source(spark, data_dir)
+    rows, history = source_tables(spark, data_dir)
     if start_row is None:
         start_row = CommitLog(spark, None, history).committed_offset()
     return slice_rows(rows, start_row, end_row)
@@ -422,14 +423,14 @@ def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake rebuilt from every committed increment and the remainder."""
-    rows, history = _source(spark, data_dir)
+    rows, history = source_tables(spark, data_dir)
     root = new_run_dir(spark, "backfill")
     return backfill_lake(rows, CommitLog(spark, f"{root}/commit_log", history), EtlPaths.under(root))
 
 
 def lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a lake, then read all of it back from its folders."""
-    rows, history = _source(spark, data_dir)
+    rows, history = source_tables(spark, data_dir)
     root = new_run_dir(spark, "lake-scan")
     backfill_lake(rows, CommitLog(spark, f"{root}/commit_log", history), EtlPaths.under(root))
     return lake_io.scan_lake(spark, f"{root}/lake")
@@ -437,7 +438,7 @@ def lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_country_rows(spark: SparkSession, data_dir: str, country: str = "Italy") -> DataFrame:
     """Backfill a lake, then read one country's folders only."""
-    rows, history = _source(spark, data_dir)
+    rows, history = source_tables(spark, data_dir)
     root = new_run_dir(spark, "lake-country")
     backfill_lake(rows, CommitLog(spark, f"{root}/commit_log", history), EtlPaths.under(root))
     return lake_io.scan_lake_country(spark, f"{root}/lake", country)
@@ -450,7 +451,7 @@ def lake_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_write_whole_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the whole source as batch 0, write it to a fresh lake, read it back."""
-    rows, _ = _source(spark, data_dir)
+    rows, _ = source_tables(spark, data_dir)
     root = new_run_dir(spark, "lake-write")
     curated = curate(rows.withColumn("batch_id", F.lit(0).cast("long")), carry=["batch_id"])
     lake_io.write_lake(curated, f"{root}/lake")

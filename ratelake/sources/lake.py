@@ -28,7 +28,7 @@ DEAD_LETTER_SCHEMA = StructType(list(RAW_SCHEMA.fields) + [StructField("batch_id
 DEAD_LETTER_COLUMNS = ["row_id", "batch_id"] + RAW_COLUMNS[1:]
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -46,10 +46,10 @@ def write_lake(curated: DataFrame, root: str) -> None:
     one.
     """
     rows = curated.select(*LAKE_COLUMNS).hint("rebalance", *LAKE_PARTITION_COLUMNS)
-    _dynamic_overwrite(rows, root, LAKE_PARTITION_COLUMNS)
+    overwrite_partitions(rows, root, LAKE_PARTITION_COLUMNS)
 
 
-def _read_or_empty(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+def read_parquet_or_empty(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
@@ -60,7 +60,7 @@ def _read_or_empty(spark: SparkSession, schema: StructType, path: str) -> DataFr
 
 def scan_lake(spark: SparkSession, root: str) -> DataFrame:
     """The whole lake as one table, country and batch_id restored from the folders."""
-    return _read_or_empty(spark, LAKE_SCHEMA, root).select(*LAKE_COLUMNS)
+    return read_parquet_or_empty(spark, LAKE_SCHEMA, root).select(*LAKE_COLUMNS)
 
 
 def scan_lake_country(spark: SparkSession, root: str, country: str) -> DataFrame:
@@ -94,11 +94,11 @@ def write_dead_letter_rows(rows: DataFrame, root: str) -> None:
     """Write rejected rows that carry their batch_id, replacing only those batches."""
     out = rows.select(*DEAD_LETTER_COLUMNS)
     out = out.hint("rebalance", "batch_id")
-    _dynamic_overwrite(out, root, ["batch_id"])
+    overwrite_partitions(out, root, ["batch_id"])
 
 
 def scan_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    return _read_or_empty(spark, DEAD_LETTER_SCHEMA, root).select(*DEAD_LETTER_COLUMNS)
+    return read_parquet_or_empty(spark, DEAD_LETTER_SCHEMA, root).select(*DEAD_LETTER_COLUMNS)
 
 
 def write_stage(valid: DataFrame, path: str) -> None:
@@ -107,4 +107,4 @@ def write_stage(valid: DataFrame, path: str) -> None:
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    return _read_or_empty(spark, RAW_SCHEMA, path).select(*RAW_COLUMNS)
+    return read_parquet_or_empty(spark, RAW_SCHEMA, path).select(*RAW_COLUMNS)

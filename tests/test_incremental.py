@@ -41,7 +41,7 @@ def test_two_increments_then_empty_then_failure_and_retry(spark):
     from ratelake.sources.topic import FolderTopic
 
     sf = data_dir("sf0.001")
-    rows, _ = I._source(spark, sf)
+    rows, _ = I.source_tables(spark, sf)
     ids = sorted(r.row_id for r in rows.select("row_id").collect())
     cut = ids[len(ids) // 2]
     root = new_run_dir(spark, "two-increments")
@@ -89,5 +89,5 @@ def test_rerun_after_commit_finds_nothing(spark):
     again = etl.run()
     assert not again.plan.has_data
     assert etl.commit_log.entries().where(F.col("status") == "committed").count() == (
-        I._source(spark, data_dir("sf0.001"))[1].where(F.col("status") == "committed").count() + 1
+        I.source_tables(spark, data_dir("sf0.001"))[1].where(F.col("status") == "committed").count() + 1
     )

@@ -25,7 +25,7 @@ def plan_text(df) -> str:
 def test_lake_country_read_prunes_folders(spark):
     sf = data_dir("sf0.001")
     root = new_run_dir(spark, "plan-lake")
-    rows, history = I._source(spark, sf)
+    rows, history = I.source_tables(spark, sf)
     I.backfill_lake(rows, I.CommitLog(spark, f"{root}/log", history), I.EtlPaths.under(root))
     plan = plan_text(lake_io.scan_lake_country(spark, f"{root}/lake", "Italy"))
     assert "PartitionFilters: [isnotnull(country" in plan and "(country#" in plan
