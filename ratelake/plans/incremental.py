@@ -286,17 +286,19 @@ def backfill_lake(
     the uncommitted remainder, each increment with its own city means.
 
     All increments are processed in one pass: each row gets its batch from the
-    committed ranges, and the city mean is grouped by (batch_id, city).
+    committed ranges, and the city mean is grouped by (batch_id, city). Returns
+    the curated rows written (recomputed from the source on demand, with the same
+    checkpointed group means), not a re-read of the many lake folders.
     """
     ranges = commit_log.committed_ranges()
     starts = sorted({s for s, _ in ranges} | {max((e for _, e in ranges), default=0)})
     tagged = rows.withColumn("batch_id", batch_of(F.col("row_id"), starts))
-    curated = curate(tagged, keys=("batch_id", "city"), carry=["batch_id"])
+    curated = curate(tagged, keys=("batch_id", "city"), carry=["batch_id"]).select(*LAKE_COLUMNS)
     lake_io.write_lake(curated, paths.lake)
     rejected = dlq_rejected(tagged)
     if not rejected.isEmpty():
         lake_io.write_dead_letter_rows(rejected, paths.dead_letters)
-    return lake_io.scan_lake(rows.sparkSession, paths.lake)
+    return curated
 
 
 # ---- queries over a data folder -----------------------------------------------------

@@ -89,7 +89,8 @@ RAW_CSV_SCHEMA = StructType([StructField(c, StringType()) for c in CSV_EXPORT_CO
 def read_landing_folder(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a folder of CSV exports with Spark's reader: header line, doubled-quote
     escapes, quoted line breaks (`multi_line`, which reads each file whole) and
-    lenient numbers. Rows carry the file they came from."""
+    lenient numbers. Rows carry the file they came from. Unlike the text parser,
+    Spark's reader gives null for a quoted empty cell as well."""
     raw = (
         spark.read.schema(RAW_CSV_SCHEMA)
         .option("header", "true")

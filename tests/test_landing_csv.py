@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, normalise
 from ratelake.schemas import CSV_EXPORT_COLUMNS, NUMERIC_TEXT_COLUMNS
@@ -98,3 +99,23 @@ def test_edge_files(spark):
     assert by_key[("a.csv", 0)][-1] == ""
     assert by_key[("b.csv", 0)][3] == "Two\nLines" and by_key[("b.csv", 0)][6] == 48.4
     assert len(got) == 3
+
+
+def test_folder_reader_matches_text_parser(spark, tmp_path):
+    from ratelake.sources.landing_csv import read_landing_folder
+
+    sf = data_dir("odd")
+    files = spark.read.parquet(f"{sf}/landing_csv.parquet").select("file_path", "content").collect()
+    folder = tmp_path / "landing"
+    for f in files:
+        target = folder / f.file_path.replace("/", "_")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(f.content.encode("utf-8"))
+    got = read_landing_folder(spark, str(folder)).drop("file_path")
+    want = landing_records(spark, sf).drop("file_path", "record_no")
+    assert got.count() == want.count()
+    # Quoted and unquoted empty cells both read as null through Spark's reader.
+    blank = [c for c in CSV_EXPORT_COLUMNS if c not in NUMERIC_TEXT_COLUMNS]
+    fix = want.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c in blank else F.col(c)
+                        for c in CSV_EXPORT_COLUMNS])
+    assert normalise(got.collect()) == normalise(fix.collect())
