@@ -82,7 +82,7 @@ def rating_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_drift(I.lake_backfill(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- the same results in SQL (DuckDB) -----------------------------------------------------------
 
 _BATCHES_SQL = """
 WITH c AS (SELECT DISTINCT start_row, end_row FROM ingest_commits WHERE status = 'committed'),

@@ -184,7 +184,7 @@ def group_mean_table(curated_rows: DataFrame, keys: Sequence[str] = CITY_KEYS) -
     return group_means(curated_rows, keys, "avg_rating", "city_avg_rating")
 
 
-# ---- reference SQL (DuckDB) over the raw tables ------------------------------------
+# ---- the same results in SQL (DuckDB) over the raw tables ------------------------------------
 
 # The number rule in SQL: a trimmed decimal numeral, else null.
 SQL_NUMBER = (

@@ -133,7 +133,7 @@ def explore_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return size.unionByName(summary).unionByName(hist).unionByName(corr).unionByName(box_rows)
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- the same results in SQL (DuckDB) ----------------------------------------------------------
 
 
 def _n(c: str) -> str:

@@ -467,7 +467,7 @@ def published_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, etl.topic)
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- the same results in SQL (DuckDB) -----------------------------------------------------------
 
 
 _OFFSET_SQL = (

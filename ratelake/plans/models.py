@@ -312,7 +312,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- the same results in SQL (DuckDB) -----------------------------------------------------------
 
 
 TRAINING_ROWS_SQL = f"""

@@ -69,7 +69,7 @@ def normalise(rows) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, sql: str, sf_dir: str):
-    """The Spark result equals the reference SQL's result as a multiset of rows."""
+    """The Spark result equals the SQL statement's result as a multiset of rows."""
     got = normalise(spark_df.collect())
     con = duck(sf_dir)
     want = normalise(con.execute(sql).fetchall())

@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_sql(spark, scale, query, sql):
     sf = data_dir(scale)
     assert_same_rows(query(spark, sf), sql, sf)
 

@@ -1,4 +1,4 @@
-"""Curation and its column encoders against reference SQL, on regular and odd tables."""
+"""Curation and its column encoders against SQL statements of the same results, on regular and odd tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_sql(spark, scale, query, sql):
     sf = data_dir(scale)
     assert_same_rows(query(spark, sf), sql, sf)
 

@@ -1,4 +1,4 @@
-"""Exploration profiles against reference SQL and their stated laws."""
+"""Exploration profiles against SQL statements of the same results and their stated laws."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_sql(spark, scale, query, sql):
     sf = data_dir(scale)
     assert_same_rows(query(spark, sf), sql, sf)
 

@@ -18,7 +18,7 @@ SCALE = "sf0.01"
     [(Mo.training_rows, Mo.TRAINING_ROWS_SQL), (Mo.train_test_sides, Mo.TRAIN_TEST_SIDES_SQL)],
     ids=["training_rows", "train_test_sides"],
 )
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_sql(spark, scale, query, sql):
     sf = data_dir(scale)
     assert_same_rows(query(spark, sf), sql, sf)
 
