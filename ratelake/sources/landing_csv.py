@@ -31,14 +31,16 @@ from ratelake.session import read_table
 
 # One record: quoted fields, unquoted characters and commas, up to a line end.
 CSV_RECORD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]++|,)++'
-# One field of a record, captured in group 1.
-CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^",]*+)'
+# One field of a record, after the comma that precedes it, captured in group 1.
+# Records get a leading comma, so no field match is empty (an empty match would
+# make the matcher skip the next character).
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
 
 OUTPUT_COLUMNS = ["file_path", "record_no"] + CSV_EXPORT_COLUMNS
 
 
 def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(record, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), 1)
     return F.transform(raw, _unquote)
 
 
