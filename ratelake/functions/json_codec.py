@@ -2,12 +2,15 @@
 
 Both directions are JVM expressions (`to_json`, `from_json`) over the one curated
 schema, so batch publishers and stream consumers agree on field names and types.
+Text fields are also checked against the body parsed as a VARIANT, so a number,
+boolean or object where text belongs decodes as null rather than as its text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ratelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 
@@ -28,7 +31,29 @@ def json_decode(value: Column) -> Column:
     return F.from_json(value.cast("string"), CURATED_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+TEXT_FIELDS = [f.name for f in CURATED_SCHEMA.fields if isinstance(f.dataType, StringType)]
+
+
+def _text_only(parsed: Column, name: str, value: Column) -> Column:
+    """`value` when the body's field `name` is a JSON string (or absent, or null);
+    null when it holds a number, boolean, object or array. The JSON reader would
+    otherwise return such a value's text."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    return F.when(kind.isNull() | kind.isin("STRING", "VOID"), value)
+
+
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Topic records to `keep` columns plus the 13 decoded curated columns."""
-    decoded = records.select(*keep, json_decode(F.col("value")).alias("_m"))
-    return decoded.select(*keep, *[F.col(f"_m.{c}").alias(c) for c in CURATED_COLUMNS])
+    text = F.col("value").cast("string")
+    decoded = records.select(
+        *keep,
+        json_decode(F.col("value")).alias("_m"),
+        F.try_parse_json(text).alias("_v"),
+    )
+    cols = []
+    for c in CURATED_COLUMNS:
+        value = F.col(f"_m.{c}")
+        if c in TEXT_FIELDS:
+            value = _text_only(F.col("_v"), c, value)
+        cols.append(value.alias(c))
+    return decoded.select(*keep, *cols)
