@@ -25,10 +25,11 @@ def json_decode(value: Column) -> Column:
     """Parse a message body into the curated struct without rejecting anything.
 
     A null, malformed or non-object body gives a struct of nulls; a field whose JSON
-    type does not fit its column (a string for a number, a boolean for a flag, 36.0
-    for an integer) is null while the other fields keep their values.
+    type does not fit its column (a string for a number, "NaN" included, a boolean
+    for a flag, 36.0 for an integer) is null while the other fields keep their values.
     """
-    return F.from_json(value.cast("string"), CURATED_SCHEMA, {"mode": "PERMISSIVE"})
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+    return F.from_json(value.cast("string"), CURATED_SCHEMA, options)
 
 
 TEXT_FIELDS = [f.name for f in CURATED_SCHEMA.fields if isinstance(f.dataType, StringType)]
