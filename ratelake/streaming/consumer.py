@@ -16,6 +16,7 @@ the last committed batch and never writes a record twice.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,12 +179,14 @@ def run_niche_export_in_steps(
     batches_per_run: int,
     max_per_trigger: int = 1,
     max_runs: int = 1000,
+    idle_seconds: float = 30.0,
 ) -> int:
     """Run the CSV export, stopping it after `batches_per_run` micro-batches and
     restarting it from its checkpoint, until the stream has caught up.
 
-    Returns the number of restarts. Each run resumes after the last micro-batch
-    the checkpoint committed.
+    Returns the number of runs. Each run resumes after the last micro-batch the
+    checkpoint committed. A run that finds no new data (or completes no batch for
+    `idle_seconds`) means the stream has caught up.
     """
     runs = 0
     while runs < max_runs:
@@ -200,13 +203,18 @@ def run_niche_export_in_steps(
         query = writer.start()
         runs += 1
         idle = False
+        seen, changed = 0, time.monotonic()
         while query.isActive:
             query.awaitTermination(0.1)
             done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
             if len(done) >= batches_per_run:
                 break
+            if len(done) != seen:
+                seen, changed = len(done), time.monotonic()
             status = query.status
-            if not status["isTriggerActive"] and status["message"] == "Waiting for data to arrive":
+            waiting = status["message"] == "Waiting for data to arrive"
+            quiet = time.monotonic() - changed > idle_seconds
+            if not status["isTriggerActive"] and (waiting or quiet):
                 idle = True
                 break
         query.stop()
