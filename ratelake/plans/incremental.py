@@ -215,9 +215,12 @@ class IncrementalEtl:
 
     # task 3
     def publish_batch(self, batch_rows: DataFrame) -> tuple[DataFrame, PublishReport]:
-        """Publish the batch's first rows by row_id as JSON messages."""
+        """Publish the batch's first rows by row_id as JSON messages (none for an
+        empty batch)."""
         capped, left_out = publish_limit(batch_rows, self.publish_cap)
         values = capped.select("row_id", json_encode(capped).alias("value"))
+        if values.isEmpty():
+            return values, PublishReport(0, 0)
         sent = publish(values, self.topic)
         if left_out:
             log.warning("publish cap %s left out %d rows", self.publish_cap, left_out)

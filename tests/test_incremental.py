@@ -91,3 +91,21 @@ def test_rerun_after_commit_finds_nothing(spark):
     assert etl.commit_log.entries().where(F.col("status") == "committed").count() == (
         I.source_tables(spark, data_dir("sf0.001"))[1].where(F.col("status") == "committed").count() + 1
     )
+
+
+def test_empty_increment_publishes_nothing(spark):
+    from ratelake.session import new_run_dir
+    from ratelake.sources.topic import FolderTopic
+
+    sf = data_dir("sf0.001")
+    rows, _ = I.source_tables(spark, sf)
+    root = new_run_dir(spark, "empty-publish")
+    log = I.CommitLog(spark, f"{root}/log")
+    etl = I.IncrementalEtl(rows.where(F.lit(False)), log, I.EtlPaths.under(root), FolderTopic(f"{root}/topic"))
+    plan, staged = etl.extract_and_validate()
+    assert not plan.has_data and staged is None
+    batch = etl.transform_and_partition(plan, staged)
+    values, report = etl.publish_batch(batch)
+    assert values.count() == 0 and report.sent == 0
+    assert read_topic(spark, etl.topic).count() == 0
+    assert etl.run().run_id is None and log.entries().count() == 0
