@@ -11,9 +11,17 @@ from ratelake.session import new_run_dir, read_table
 from ratelake.sources.topic import FolderTopic, append_segment, read_topic
 
 
-def topic_table(data_dir: str) -> FolderTopic:
-    """The topic whose records are stored as the folder's `topic_messages` table."""
-    return FolderTopic(data_dir.rstrip("/"), glob="topic_messages.parquet")
+def topic_table(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The topic whose records are stored as the folder's `topic_messages` table.
+
+    The table is either one Parquet file (read through its folder, narrowed to the
+    file's name) or a folder of part files (read as the topic's segments).
+    """
+    path = f"{data_dir.rstrip('/')}/topic_messages.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/topic_messages.parquet"):
+        return FolderTopic(data_dir.rstrip("/"), glob="topic_messages.parquet")
+    return FolderTopic(path)
 
 
 def encoded_listings(spark: SparkSession, data_dir: str) -> DataFrame:

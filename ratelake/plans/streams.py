@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.plans.messages import topic_table
+from ratelake.schemas import CURATED_SCHEMA, TOPIC_RECORD_SCHEMA
 from ratelake.session import new_run_dir
 from ratelake.sources.topic import subscribe
 from ratelake.streaming import consumer
@@ -15,35 +16,35 @@ def subscribed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record, delivered once by a stream from the earliest offset."""
     root = new_run_dir(spark, "subscribe")
     query = consumer.start_raw_copy(
-        subscribe(spark, topic_table(data_dir)), f"{root}/records", f"{root}/checkpoint"
+        subscribe(spark, topic_table(spark, data_dir)), f"{root}/records", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/records")
+    return consumer.read_parquet_sink(spark, f"{root}/records", TOPIC_RECORD_SCHEMA)
 
 
 def audit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit feed after the stream caught up: every decoded record once."""
     root = new_run_dir(spark, "audit")
-    decoded = consumer.decoded_stream(spark, topic_table(data_dir))
+    decoded = consumer.decoded_stream(spark, topic_table(spark, data_dir))
     consumer.start_audit(decoded, f"{root}/audit", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/audit")
+    return consumer.read_parquet_sink(spark, f"{root}/audit", consumer.DECODED_SCHEMA)
 
 
 def niche_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gluten-free records rated 4.5 or more, selected continuously without state."""
     root = new_run_dir(spark, "niche")
-    decoded = consumer.decoded_stream(spark, topic_table(data_dir))
+    decoded = consumer.decoded_stream(spark, topic_table(spark, data_dir))
     query = consumer.start_raw_copy(
         consumer.niche_rows(decoded), f"{root}/niche", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/niche")
+    return consumer.read_parquet_sink(spark, f"{root}/niche", CURATED_SCHEMA)
 
 
 def niche_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headerless CSV export of niche records, read back with curated types."""
     root = new_run_dir(spark, "niche-csv")
-    decoded = consumer.decoded_stream(spark, topic_table(data_dir))
+    decoded = consumer.decoded_stream(spark, topic_table(spark, data_dir))
     consumer.start_niche_csv(decoded, f"{root}/csv", f"{root}/checkpoint").awaitTermination()
     return consumer.read_niche_csv(spark, f"{root}/csv")
 
@@ -51,7 +52,7 @@ def niche_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count per country once every record is processed."""
     root = new_run_dir(spark, "counts")
-    decoded = consumer.decoded_stream(spark, topic_table(data_dir))
+    decoded = consumer.decoded_stream(spark, topic_table(spark, data_dir))
     query = consumer.start_country_counts(decoded, f"{root}/counts", f"{root}/checkpoint")
     query.awaitTermination()
     return consumer.read_counts(spark, f"{root}/counts")
@@ -60,5 +61,5 @@ def streamed_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three outputs from one stream definition; returns the final counts."""
     paths = consumer.ConsumerPaths.under(new_run_dir(spark, "consumer"))
-    consumer.run_consumer(spark, topic_table(data_dir), paths)
+    consumer.run_consumer(spark, topic_table(spark, data_dir), paths)
     return consumer.read_counts(spark, paths.counts)

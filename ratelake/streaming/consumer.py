@@ -22,10 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ratelake.functions.json_codec import decode_records
 from ratelake.operators.filters import count_by_key, niche_filter
-from ratelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA
+from ratelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, TOPIC_RECORD_SCHEMA
+from ratelake.sources.lake import read_parquet_or_empty
 from ratelake.sources.topic import FolderTopic, KafkaTopic, subscribe
 
 COUNT_SCHEMA = "country string, count bigint"
@@ -97,7 +99,22 @@ def start_niche_csv(
 
 def read_niche_csv(spark: SparkSession, path: str) -> DataFrame:
     """The CSV export read back with the curated types (committed files only)."""
-    return spark.read.schema(CURATED_SCHEMA).option("multiLine", "true").csv(path)
+    try:
+        return spark.read.schema(CURATED_SCHEMA).option("multiLine", "true").csv(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], CURATED_SCHEMA)
+        raise
+
+
+DECODED_SCHEMA = StructType(
+    [TOPIC_RECORD_SCHEMA["partition"], TOPIC_RECORD_SCHEMA["offset"]] + list(CURATED_SCHEMA.fields)
+)
+
+
+def read_parquet_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet sink's committed rows; empty when the stream wrote no batch."""
+    return read_parquet_or_empty(spark, schema, path)
 
 
 def start_country_counts(
@@ -119,7 +136,8 @@ def start_country_counts(
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(COUNT_SCHEMA).parquet(path)
+    """The latest count snapshot; empty when no micro-batch has run yet."""
+    return read_parquet_or_empty(spark, StructType.fromDDL(COUNT_SCHEMA), path)
 
 
 @dataclass(frozen=True)
