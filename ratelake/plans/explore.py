@@ -33,6 +33,62 @@ def raw_encoded(rows: DataFrame) -> DataFrame:
     )
 
 
+def rating_values(rows: DataFrame) -> DataFrame:
+    """The raw rating under the number rule (null when not a number)."""
+    return rows.select(parse_number(F.col("avg_rating")).alias("avg_rating"))
+
+
+def report(rows: DataFrame) -> DataFrame:
+    """The whole exploration of raw listing rows as one long table: (section, item,
+    value). Sections: size (rows, columns), rating summary, histogram bin counts,
+    feature correlations and per-price-level box statistics."""
+    profile = profiling.table_profile(rows)
+    size = profile.limit(1).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("rows").alias("item"), F.col("n_rows").cast("double").alias("value")),
+                F.struct(F.lit("columns").alias("item"), F.col("n_columns").cast("double").alias("value")),
+            )
+        )
+    ).select(F.lit("size").alias("section"), "item", "value")
+    summary = profiling.describe_numeric(rating_values(rows), "avg_rating").select(
+        F.lit("rating_summary").alias("section"), F.col("statistic").alias("item"), "value"
+    )
+    hist = profiling.histogram(rating_values(rows), "avg_rating", bins=10).select(
+        F.lit("rating_histogram").alias("section"),
+        F.format_string("bin %d [%s, %s]", "bin", "bin_lo", "bin_hi").alias("item"),
+        F.col("count").cast("double").alias("value"),
+    )
+    encoded = raw_encoded(rows)
+    corr = profiling.correlation_matrix(
+        complete_cases(encoded, CORRELATION_COLUMNS), CORRELATION_COLUMNS
+    ).select(
+        F.lit("correlation").alias("section"),
+        F.concat_ws(" ~ ", "col_a", "col_b").alias("item"),
+        F.col("corr").alias("value"),
+    )
+    boxes = profiling.box_stats(encoded, "price_level", "avg_rating")
+    stats = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
+    box_rows = boxes.select(
+        F.lit("price_level_box").alias("section"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.concat(F.lit("'"), F.col("price_level"), F.lit(f"' {s}")).alias("item"),
+                        F.col(s).cast("double").alias("value"),
+                    )
+                    for s in stats
+                ]
+            )
+        ),
+    )
+    return size.unionByName(summary).unionByName(hist).unionByName(corr).unionByName(box_rows)
+
+
+# ---- queries over a data folder -------------------------------------------------------
+
+
 def listing_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and each column's type of the raw listing source."""
     return profiling.table_profile(listing_rows(spark, data_dir))
@@ -40,18 +96,12 @@ def listing_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, nulls, mean, std, min, quartiles and max of the raw rating."""
-    rated = listing_rows(spark, data_dir).select(
-        parse_number(F.col("avg_rating")).alias("avg_rating")
-    )
-    return profiling.describe_numeric(rated, "avg_rating")
+    return profiling.describe_numeric(rating_values(listing_rows(spark, data_dir)), "avg_rating")
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ratings counted in ten equal-width bins over the observed range."""
-    rated = listing_rows(spark, data_dir).select(
-        parse_number(F.col("avg_rating")).alias("avg_rating")
-    )
-    return profiling.histogram(rated, "avg_rating", bins=10)
+    return profiling.histogram(rating_values(listing_rows(spark, data_dir)), "avg_rating", bins=10)
 
 
 def correlation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,49 +138,8 @@ def review_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole exploration as one long report: (section, item, value).
-
-    Sections: size (rows, columns), rating summary, histogram bin counts, feature
-    correlations and per-price-level box statistics.
-    """
-    size = listing_table_profile(spark, data_dir).limit(1).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("rows").alias("item"), F.col("n_rows").cast("double").alias("value")),
-                F.struct(F.lit("columns").alias("item"), F.col("n_columns").cast("double").alias("value")),
-            )
-        )
-    ).select(F.lit("size").alias("section"), "item", "value")
-    summary = rating_summary(spark, data_dir).select(
-        F.lit("rating_summary").alias("section"), F.col("statistic").alias("item"), "value"
-    )
-    hist = rating_histogram(spark, data_dir).select(
-        F.lit("rating_histogram").alias("section"),
-        F.format_string("bin %d [%s, %s]", "bin", "bin_lo", "bin_hi").alias("item"),
-        F.col("count").cast("double").alias("value"),
-    )
-    corr = feature_correlations(spark, data_dir).select(
-        F.lit("correlation").alias("section"),
-        F.concat_ws(" ~ ", "col_a", "col_b").alias("item"),
-        F.col("corr").alias("value"),
-    )
-    boxes = price_level_boxes(spark, data_dir)
-    stats = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
-    box_rows = boxes.select(
-        F.lit("price_level_box").alias("section"),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.concat(F.lit("'"), F.col("price_level"), F.lit(f"' {s}")).alias("item"),
-                        F.col(s).cast("double").alias("value"),
-                    )
-                    for s in stats
-                ]
-            )
-        ),
-    )
-    return size.unionByName(summary).unionByName(hist).unionByName(corr).unionByName(box_rows)
+    """The whole exploration of the folder's raw listing source, as one report."""
+    return report(listing_rows(spark, data_dir))
 
 
 # ---- the same results in SQL (DuckDB) ----------------------------------------------------------
