@@ -18,12 +18,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their lake, stage, dead-letter store and checkpoints under it, so
     every executor sees them and they survive the loss of any one machine. When
-    the session names none (a local run), a fresh folder is created and set as
-    the session's checkpoint folder.
+    a local session names none, a fresh folder is created and set as the
+    session's checkpoint folder; a cluster session must name one.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage: job output "
+                "and checkpoints must be visible to every executor"
+            )
         base = tempfile.mkdtemp(prefix="ratelake-")
         spark.conf.set("spark.checkpoint.dir", base)
         sc.setCheckpointDir(base)
