@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "and checkpoints must be visible to every executor"
             )
         base = tempfile.mkdtemp(prefix="ratelake-")
-        spark.conf.set("spark.checkpoint.dir", base)
         sc.setCheckpointDir(base)
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
