@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ratelake.operators.group_stats import join_group_table
 
@@ -149,39 +148,51 @@ def _all_present(cols: Sequence[str]):
     return cond
 
 
-def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
-    """Per group: n, quartiles (linear interpolation), whiskers and outlier count.
-
-    Whiskers are the most extreme values within 1.5 IQR of the box, never inside it.
-    Quartiles are exact; the aggregate keeps one count per distinct value of the
-    column within each group, which is small for ratings.
-    """
+def _quartiles(rows: DataFrame, group: str, column: str) -> DataFrame:
+    """Per group: n, q1, median, q3 (exact, linear interpolation) and the fences
+    1.5 IQR beyond the box. The aggregate keeps one count per distinct value of
+    the column within each group (partial buffers merge map-side), which is
+    small for ratings."""
     x = F.col(column)
-    rows = df.where(F.col(group).isNotNull() & x.isNotNull()).select(group, column)
     quart = rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
     )
-    quart = quart.select(
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    return quart.select(
         group,
         "n",
-        F.col("_q")[0].alias("q1"),
+        q1.alias("q1"),
         F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    ).withColumn("_iqr", F.col("q3") - F.col("q1"))
-    fenced = join_group_table(rows, quart, [group])
-    lo_fence = F.col("q1") - 1.5 * F.col("_iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("_iqr")
-    # A value lies beyond a whisker exactly when it lies beyond the fence, so the
-    # outliers are counted in the same pass that finds the whiskers.
+        q3.alias("q3"),
+        (q1 - 1.5 * (q3 - q1)).alias("_lo_fence"),
+        (q3 + 1.5 * (q3 - q1)).alias("_hi_fence"),
+    )
+
+
+def _box_rows(df: DataFrame, group: str, column: str) -> DataFrame:
+    return df.where(F.col(group).isNotNull() & F.col(column).isNotNull())
+
+
+def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
+    """Per group: n, quartiles, whiskers and outlier count.
+
+    Whiskers are the most extreme values within 1.5 IQR of the box, never inside
+    it. A value lies beyond a whisker exactly when it lies beyond the fence, so
+    whiskers and outliers come from one pass over the rows joined to their
+    group's quartiles.
+    """
+    x = F.col(column)
+    rows = _box_rows(df, group, column).select(group, column)
+    fenced = join_group_table(rows, _quartiles(rows, group, column), [group])
     whiskers = fenced.groupBy(group).agg(
         F.first("n").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
-        F.min(F.when(x >= lo_fence, x)).alias("_lo"),
-        F.max(F.when(x <= hi_fence, x)).alias("_hi"),
-        F.count_if((x < lo_fence) | (x > hi_fence)).alias("n_outliers"),
+        F.min(F.when(x >= F.col("_lo_fence"), x)).alias("_lo"),
+        F.max(F.when(x <= F.col("_hi_fence"), x)).alias("_hi"),
+        F.count_if((x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))).alias("n_outliers"),
     )
     return whiskers.select(
         group,
@@ -198,10 +209,12 @@ def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
 def box_outliers(df: DataFrame, group: str, column: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rows whose value lies outside the whiskers of their group (see `box_stats`)."""
     x = F.col(column)
-    rows = df.where(F.col(group).isNotNull() & x.isNotNull())
-    stats = box_stats(rows, group, column).select(group, "whisker_lo", "whisker_hi")
-    flagged = join_group_table(rows, stats, [group])
-    return flagged.where((x < F.col("whisker_lo")) | (x > F.col("whisker_hi"))).select(
+    rows = _box_rows(df, group, column)
+    fences = _quartiles(rows.select(group, column), group, column).select(
+        group, "_lo_fence", "_hi_fence"
+    )
+    flagged = join_group_table(rows, fences, [group])
+    return flagged.where((x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))).select(
         *keep, group, column
     )
 
@@ -223,12 +236,3 @@ def approx_quantiles(
     return sketch.select(F.inline(pairs)).select(
         F.col("q").cast("double").alias("q"), F.col("value").cast("double").alias("value")
     )
-
-
-PROFILE_REPORT_SCHEMA = StructType(
-    [
-        StructField("section", StringType()),
-        StructField("item", StringType()),
-        StructField("value", DoubleType()),
-    ]
-)
