@@ -217,9 +217,9 @@ class IncrementalEtl:
     def publish_batch(self, batch_rows: DataFrame) -> tuple[DataFrame, PublishReport]:
         """Publish the batch's first rows by row_id as JSON messages (none for an
         empty batch)."""
-        capped, left_out = publish_limit(batch_rows, self.publish_cap)
+        capped, left_out, total = publish_limit(batch_rows, self.publish_cap)
         values = capped.select("row_id", json_encode(capped).alias("value"))
-        if values.isEmpty():
+        if total == 0:
             return values, PublishReport(0, 0)
         sent = publish(values, self.topic)
         if left_out:
@@ -255,13 +255,14 @@ class IncrementalEtl:
         return RunResult(plan, batch_rows, report, run_id)
 
 
-def publish_limit(batch_rows: DataFrame, cap: int | None = PUBLISH_CAP) -> tuple[DataFrame, int]:
-    """The `cap` rows with the smallest row_id (all rows when cap is None) and the
-    number the cap left out. Planned as a per-partition top-k and one merge."""
-    if cap is None:
-        return batch_rows, 0
+def publish_limit(batch_rows: DataFrame, cap: int | None = PUBLISH_CAP) -> tuple[DataFrame, int, int]:
+    """The `cap` rows with the smallest row_id (all rows when cap is None), the
+    number the cap left out and the batch's row count. The capped rows are planned
+    as a per-partition top-k and one merge."""
     total = batch_rows.count()
-    return batch_rows.orderBy("row_id").limit(cap), max(0, total - cap)
+    if cap is None:
+        return batch_rows, 0, total
+    return batch_rows.orderBy("row_id").limit(cap), max(0, total - cap), total
 
 
 # ---- backfill -----------------------------------------------------------------------
@@ -386,7 +387,7 @@ def capped_publish_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     etl = new_etl(spark, data_dir, "publish-limit")
     plan, staged = etl.extract_and_validate()
     batch = etl.transform_and_partition(plan, staged)
-    capped, left_out = publish_limit(batch, etl.publish_cap)
+    capped, left_out, _ = publish_limit(batch, etl.publish_cap)
     log.info("publish cap left out %d rows", left_out)
     return capped
 
