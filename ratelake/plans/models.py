@@ -72,18 +72,24 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedSplit:
-    """Assembled, split training rows, persisted for the fits and evaluations."""
+    """Assembled training rows, split and persisted once for the fits and evaluations."""
 
-    train: DataFrame
-    test: DataFrame
+    rows: DataFrame
     n_rated: int
     n_train: int
     n_test: int
     features: list[str]
 
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(F.col("split") == "train").drop("split")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where(F.col("split") == "test").drop("split")
+
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        self.rows.unpersist()
 
 
 def prepare_split(
@@ -92,11 +98,14 @@ def prepare_split(
     seed: int = SPLIT_SEED,
     train_fraction: float = TRAIN_FRACTION,
 ) -> PreparedSplit:
+    """Assemble, split and persist the training rows; both sides are counted in
+    one aggregate over the persisted rows."""
     rows = _vectors(split_rows(assemble_features(curated, features), seed, train_fraction))
-    train = rows.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
-    test = rows.where(F.col("split") == "test").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
-    n_train, n_test = train.count(), test.count()
-    return PreparedSplit(train, test, n_train + n_test, n_train, n_test, list(features))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    n_train, n_test = rows.agg(
+        F.count_if(F.col("split") == "train"), F.count_if(F.col("split") == "test")
+    ).first()
+    return PreparedSplit(rows, n_train + n_test, int(n_train), int(n_test), list(features))
 
 
 def fit_linear(train: DataFrame) -> LinearRegressionModel:
