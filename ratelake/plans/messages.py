@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.json_codec import decode_records, json_encode
 from ratelake.plans.curate import curate_listings
+from ratelake.schemas import CURATED_SCHEMA
 from ratelake.session import new_run_dir, read_table
 from ratelake.sources.topic import FolderTopic, append_segment, read_topic
 
@@ -41,3 +42,34 @@ def published_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     values = encoded_listings(spark, data_dir).select("value")
     base, sent = append_segment(values.select(F.lit(None).cast("binary").alias("key"), "value"), topic)
     return read_topic(spark, topic).where(F.col("offset") >= base).select("key", "value")
+
+
+# ---- the same results in SQL (DuckDB) --------------------------------------------------
+
+_TEXT = "CASE WHEN json_type(j, '$.{c}') = 'VARCHAR' THEN json_extract_string(j, '$.{c}') END AS {c}"
+_DOUBLE = (
+    "CASE WHEN json_type(j, '$.{c}') IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+    "THEN TRY_CAST(json_extract(j, '$.{c}') AS DOUBLE) END AS {c}"
+)
+_INT = (
+    "CASE WHEN json_type(j, '$.{c}') IN ('UBIGINT', 'BIGINT') "
+    "THEN TRY_CAST(json_extract(j, '$.{c}') AS INTEGER) END AS {c}"
+)
+
+
+def _field_sql(name: str, kind: str) -> str:
+    return {"string": _TEXT, "double": _DOUBLE, "int": _INT}[kind].format(c=name)
+
+
+# Each record's body decoded with the curated field rules: only JSON objects
+# decode; a field keeps its value only when its JSON type fits the column.
+DECODED_MESSAGES_SQL = (
+    "WITH m AS (SELECT partition, \"offset\", "
+    "CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(value) END AS j "
+    "FROM topic_messages) SELECT partition, \"offset\", "
+    + ", ".join(
+        _field_sql(f.name, f.dataType.simpleString())
+        for f in CURATED_SCHEMA.fields
+    )
+    + " FROM m"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelake.plans.messages import topic_table
+from ratelake.plans.messages import DECODED_MESSAGES_SQL, topic_table
 from ratelake.schemas import CURATED_SCHEMA, TOPIC_RECORD_SCHEMA
 from ratelake.session import new_run_dir
 from ratelake.sources.topic import subscribe
@@ -63,3 +63,31 @@ def stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = consumer.ConsumerPaths.under(new_run_dir(spark, "consumer"))
     consumer.run_consumer(spark, topic_table(spark, data_dir), paths)
     return consumer.read_counts(spark, paths.counts)
+
+
+# ---- the same results in SQL (DuckDB) --------------------------------------------------
+
+_CURATED = ", ".join(f.name for f in CURATED_SCHEMA.fields)
+_CSV_TEXT = ", ".join(
+    f"trim({f.name}) AS {f.name}" if f.dataType.simpleString() == "string" else f.name
+    for f in CURATED_SCHEMA.fields
+)
+
+SUBSCRIBED_RECORDS_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType FROM topic_messages
+"""
+
+AUDIT_FEED_SQL = DECODED_MESSAGES_SQL
+
+NICHE_STREAM_SQL = f"""
+SELECT {_CURATED} FROM ({DECODED_MESSAGES_SQL}) WHERE is_gluten_free = 1 AND avg_rating >= 4.5
+"""
+
+# The CSV writer drops leading and trailing spaces of text fields.
+NICHE_CSV_EXPORT_SQL = f"""
+SELECT {_CSV_TEXT} FROM ({DECODED_MESSAGES_SQL}) WHERE is_gluten_free = 1 AND avg_rating >= 4.5
+"""
+
+STREAMED_COUNTRY_COUNTS_SQL = f"""
+SELECT country, count(*) AS count FROM ({DECODED_MESSAGES_SQL}) GROUP BY country
+"""
