@@ -109,3 +109,22 @@ def test_empty_increment_publishes_nothing(spark):
     assert values.count() == 0 and report.sent == 0
     assert read_topic(spark, etl.topic).count() == 0
     assert etl.run().run_id is None and log.entries().count() == 0
+
+
+def test_batch_tags_agree_between_tree_and_binary_search(spark):
+    import random
+
+    rng = random.Random(7)
+    starts = sorted({0} | {rng.randrange(1, 10**15) for _ in range(700)})
+    ids = [0, 1, starts[1] - 1, starts[1], starts[-1], starts[-1] + 5] + [
+        rng.randrange(0, 2 * 10**15) for _ in range(2000)
+    ]
+    df = spark.createDataFrame([(i,) for i in ids], "row_id long")
+    tree = I.batch_of(F.col("row_id"), starts, tree_limit=10**6)
+    search = I.batch_of(F.col("row_id"), starts, tree_limit=10)
+    got = df.select("row_id", tree.alias("a"), search.alias("b")).collect()
+    import bisect
+
+    for r in got:
+        want = starts[max(0, bisect.bisect_right(starts, r.row_id) - 1)]
+        assert r.a == want and r.b == want, r
