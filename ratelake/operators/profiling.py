@@ -232,7 +232,9 @@ def approx_quantiles(
     sketch = df.where(x.isNotNull()).agg(
         F.percentile_approx(x, F.array(*[F.lit(p) for p in probs]), accuracy).alias("v")
     )
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("q"), F.col("v").alias("value"))
+    # No values: the sketch is null, and every quantile is null.
+    values = F.coalesce(F.col("v"), F.array(*[F.lit(None).cast("double") for _ in probs]))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("q"), values.alias("value"))
     return sketch.select(F.inline(pairs)).select(
         F.col("q").cast("double").alias("q"), F.col("value").cast("double").alias("value")
     )

@@ -159,9 +159,13 @@ def _one_row(spark: SparkSession, schema: StructType, values: list) -> DataFrame
     return spark.createDataFrame([tuple(values)], schema)
 
 
-def _pairs(spark: SparkSession, names: Sequence[str], values: Sequence[float], value_name: str) -> DataFrame:
+def _pairs(
+    spark: SparkSession, names: Sequence[str], values: Sequence[float] | None, value_name: str
+) -> DataFrame:
+    """One row per feature with its value (null for every feature when there is none)."""
     schema = StructType([StructField("feature", StringType()), StructField(value_name, DoubleType())])
-    return spark.createDataFrame([(n, float(v)) for n, v in zip(names, values)], schema)
+    vals = [None] * len(names) if values is None else [float(v) for v in values]
+    return spark.createDataFrame(list(zip(names, vals)), schema)
 
 
 def forest_importance_pct(model: RandomForestRegressionModel) -> list[float]:
@@ -186,10 +190,47 @@ def _prepared(spark: SparkSession, data_dir: str) -> PreparedSplit:
     return prepare_split(curate_listings(spark, data_dir))
 
 
+SCORED_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("label", DoubleType()),
+        StructField("prediction", DoubleType()),
+    ]
+)
+
+
+def _fit(fit, prep: PreparedSplit):
+    """The fitted model, or None when there is no training row to fit on."""
+    return fit(prep.train) if prep.n_train else None
+
+
+def _scored(model, prep: PreparedSplit) -> DataFrame:
+    if model is None:
+        return prep.rows.sparkSession.createDataFrame([], SCORED_SCHEMA)
+    return predictions(model, prep.test)
+
+
+def _metrics(model, prep: PreparedSplit) -> tuple[int, float | None, float | None]:
+    if model is None:
+        return prep.n_test, None, None
+    return metrics(predictions(model, prep.test))
+
+
+def _linear_params(model) -> tuple[float | None, list[float] | None]:
+    if model is None:
+        return None, None
+    return float(model.intercept), [float(c) for c in model.coefficients]
+
+
+def _importances(model) -> list[float] | None:
+    return None if model is None else forest_importance_pct(model)
+
+
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """n_train, intercept and the six coefficients of least squares on the train rows."""
     prep = _prepared(spark, data_dir)
-    model = fit_linear(prep.train)
+    intercept, coefficients = _linear_params(_fit(fit_linear, prep))
+    prep.release()
     schema = StructType(
         [
             StructField("n_train", LongType()),
@@ -197,29 +238,27 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
             StructField("coefficients", ArrayType(DoubleType())),
         ]
     )
-    out = _one_row(spark, schema, [prep.n_train, float(model.intercept), [float(c) for c in model.coefficients]])
-    prep.release()
-    return out
+    return _one_row(spark, schema, [prep.n_train, intercept, coefficients])
 
 
 def linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature with its fitted linear coefficient."""
     prep = _prepared(spark, data_dir)
-    model = fit_linear(prep.train)
+    _, coefficients = _linear_params(_fit(fit_linear, prep))
     prep.release()
-    return _pairs(spark, prep.features, list(model.coefficients), "coefficient")
+    return _pairs(spark, prep.features, coefficients, "coefficient")
 
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by the linear model."""
     prep = _prepared(spark, data_dir)
-    return predictions(fit_linear(prep.train), prep.test)
+    return _scored(_fit(fit_linear, prep), prep)
 
 
 def linear_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE of the linear model on the held-out rows."""
+    """RMSE of the linear model on the held-out rows (null without them)."""
     prep = _prepared(spark, data_dir)
-    n, rmse, _ = metrics(predictions(fit_linear(prep.train), prep.test))
+    n, rmse, _ = _metrics(_fit(fit_linear, prep), prep)
     prep.release()
     schema = StructType(
         [StructField("model", StringType()), StructField("n_test", LongType()), StructField("rmse", DoubleType())]
@@ -230,7 +269,7 @@ def linear_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-tree forest's settings, train size and held-out RMSE and R^2."""
     prep = _prepared(spark, data_dir)
-    n, rmse, r2 = metrics(predictions(fit_forest(prep.train), prep.test))
+    _, rmse, r2 = _metrics(_fit(fit_forest, prep), prep)
     prep.release()
     schema = StructType(
         [
@@ -247,22 +286,23 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by the forest (mean of its trees)."""
     prep = _prepared(spark, data_dir)
-    return predictions(fit_forest(prep.train), prep.test)
+    return _scored(_fit(fit_forest, prep), prep)
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature with the forest's importance for it, in percent."""
     prep = _prepared(spark, data_dir)
-    model = fit_forest(prep.train)
+    importances = _importances(_fit(fit_forest, prep))
     prep.release()
-    return _pairs(spark, prep.features, forest_importance_pct(model), "importance_pct")
+    return _pairs(spark, prep.features, importances, "importance_pct")
 
 
 def linear_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole linear job: counts, held-out metrics and the fitted weights."""
     prep = _prepared(spark, data_dir)
-    model = fit_linear(prep.train)
-    _, rmse, r2 = metrics(predictions(model, prep.test))
+    model = _fit(fit_linear, prep)
+    _, rmse, r2 = _metrics(model, prep)
+    intercept, coefficients = _linear_params(model)
     prep.release()
     schema = StructType(
         [
@@ -275,16 +315,15 @@ def linear_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
             StructField("coefficients", ArrayType(DoubleType())),
         ]
     )
-    values = [prep.n_rated, prep.n_train, prep.n_test, rmse, r2, float(model.intercept),
-              [float(c) for c in model.coefficients]]
+    values = [prep.n_rated, prep.n_train, prep.n_test, rmse, r2, intercept, coefficients]
     return _one_row(spark, schema, values)
 
 
 def forest_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forest job: counts, held-out metrics and percentage importances."""
     prep = _prepared(spark, data_dir)
-    model = fit_forest(prep.train)
-    _, rmse, r2 = metrics(predictions(model, prep.test))
+    model = _fit(fit_forest, prep)
+    _, rmse, r2 = _metrics(model, prep)
     prep.release()
     schema = StructType(
         [
@@ -296,7 +335,7 @@ def forest_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
             StructField("importances", ArrayType(DoubleType())),
         ]
     )
-    values = [prep.n_rated, prep.n_train, prep.n_test, rmse, r2, forest_importance_pct(model)]
+    values = [prep.n_rated, prep.n_train, prep.n_test, rmse, r2, _importances(model)]
     return _one_row(spark, schema, values)
 
 
@@ -305,7 +344,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prepared(spark, data_dir)
     rows = []
     for name, fit in (("linear", fit_linear), ("forest", fit_forest)):
-        _, rmse, r2 = metrics(predictions(fit(prep.train), prep.test))
+        _, rmse, r2 = _metrics(_fit(fit, prep), prep)
         rows.append((name, prep.n_train, prep.n_test, rmse, r2))
     prep.release()
     schema = StructType(
@@ -320,7 +359,6 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-
 # ---- the same results in SQL (DuckDB) -----------------------------------------------------------
 
 
