@@ -1,4 +1,4 @@
-"""The curated-listing topic behind one record contract, with two transports.
+"""The curated-listing topic behind one record layout, with two transports.
 
 Every transport carries the columns a message-topic source hands a stream reader
 (key, value, topic, partition, offset, timestamp, timestampType):
