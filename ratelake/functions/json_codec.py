@@ -34,27 +34,33 @@ def json_decode(value: Column) -> Column:
 
 TEXT_FIELDS = [f.name for f in CURATED_SCHEMA.fields if isinstance(f.dataType, StringType)]
 
+# A text field's key followed by something other than a string or null: only
+# bodies that match need the exact type check below.
+NON_TEXT_VALUE = r'"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[^"\sn]'
 
-def _text_only(parsed: Column, name: str, value: Column) -> Column:
+
+def _text_only(text: Column, name: str, value: Column) -> Column:
     """`value` when the body's field `name` is a JSON string (or absent, or null);
     null when it holds a number, boolean, object or array. The JSON reader would
-    otherwise return such a value's text."""
+    otherwise return such a value's text. The body is parsed as a VARIANT only
+    when the cheap pattern above flags it."""
+    parsed = F.try_parse_json(text)
     kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
-    return F.when(kind.isNull() | kind.isin("STRING", "VOID"), value)
+    exact = F.when(kind.isNull() | kind.isin("STRING", "VOID"), value)
+    return F.when(text.rlike(NON_TEXT_VALUE), exact).otherwise(value)
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Topic records to `keep` columns plus the 13 decoded curated columns."""
-    text = F.col("value").cast("string")
     decoded = records.select(
         *keep,
         json_decode(F.col("value")).alias("_m"),
-        F.try_parse_json(text).alias("_v"),
+        F.col("value").cast("string").alias("_text"),
     )
     cols = []
     for c in CURATED_COLUMNS:
         value = F.col(f"_m.{c}")
         if c in TEXT_FIELDS:
-            value = _text_only(F.col("_v"), c, value)
+            value = _text_only(F.col("_text"), c, value)
         cols.append(value.alias(c))
     return decoded.select(*keep, *cols)
