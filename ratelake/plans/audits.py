@@ -8,6 +8,10 @@
   critical column, to show where incomplete data comes from.
 - Rating drift: per country and batch, the mean rating of rated listings and its
   change from the country's previous batch, to spot shifts between drops.
+- Exact duplicates: lines that repeat an earlier line cell for cell under a new
+  row_id, with the first copy's row_id. Copies are grouped by an aggregate (no
+  pairs are formed) and joined back on the cells; a very large group of copies
+  is split across tasks by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -16,13 +20,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.numbers import is_number
+from ratelake.operators.group_stats import join_group_table
 from ratelake.plans import incremental as I
 from ratelake.plans.curate import SQL_NUMBER
-from ratelake.schemas import CRITICAL_COLUMNS, NUMERIC_TEXT_COLUMNS
+from ratelake.schemas import CRITICAL_COLUMNS, NUMERIC_TEXT_COLUMNS, RAW_COLUMNS
 from ratelake.session import new_run_dir
 from ratelake.sources import lake as lake_io
 
 
+# The cells of a listing line, without its position, landing time and file.
+CONTENT_COLUMNS = RAW_COLUMNS[3:]
+
+
 def scan_committed(spark: SparkSession, lake_root: str, commit_log: I.CommitLog) -> DataFrame:
     """Lake rows of committed batches only (batch_id = a committed run's start_row)."""
     committed = sorted({s for s, _ in commit_log.committed_ranges()})
@@ -55,6 +64,20 @@ def rating_drift(lake: DataFrame) -> DataFrame:
     return per_batch.withColumn("change", F.col("mean_rating") - prev)
 
 
+def duplicate_lines(rows: DataFrame, cells: list[str]) -> DataFrame:
+    """(row_id, first_row_id, copies) for every row whose `cells` equal those of an
+    earlier row (null equals null); the first copy itself is not listed. The
+    table of repeated groups is broadcast only under the group bound."""
+    firsts = rows.groupBy(*cells).agg(
+        F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("copies")
+    )
+    repeated = firsts.where(F.col("copies") > 1)
+    joined = join_group_table(rows.select("row_id", *cells), repeated, cells)
+    return joined.where(
+        F.col("first_row_id").isNotNull() & (F.col("row_id") != F.col("first_row_id"))
+    ).select("row_id", "first_row_id", "copies")
+
+
 # ---- queries over a data folder -----------------------------------------------------
 
 
@@ -77,6 +100,13 @@ def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_reasons(tagged)
 
 
+def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing lines that repeat an earlier line in every cell but the position,
+    landing time and file, with the earliest copy's row_id and the group size."""
+    rows, _ = I.source_tables(spark, data_dir)
+    return duplicate_lines(rows, CONTENT_COLUMNS)
+
+
 def rating_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per country and increment, and its change between increments."""
     return rating_drift(I.lake_backfill(spark, data_dir))
@@ -113,3 +143,14 @@ SELECT country, batch_id, n_rated, mean_rating,
 FROM b
 """
 
+
+_CELLS = ", ".join(RAW_COLUMNS[3:])
+_MATCH = " AND ".join(f"l.{c} IS NOT DISTINCT FROM f.{c}" for c in RAW_COLUMNS[3:])
+
+EXACT_DUPLICATE_LINES_SQL = f"""
+WITH f AS (SELECT {_CELLS}, min(row_id) AS first_row_id, count(*) AS copies
+           FROM listing_rows GROUP BY ALL HAVING count(*) > 1)
+SELECT l.row_id, f.first_row_id, f.copies
+FROM listing_rows l JOIN f ON {_MATCH}
+WHERE l.row_id <> f.first_row_id
+"""

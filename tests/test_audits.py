@@ -11,6 +11,7 @@ CASES = [
     (A.committed_lake_rows, A.COMMITTED_LAKE_ROWS_SQL),
     (A.dead_letter_reasons, A.DEAD_LETTER_REASONS_SQL),
     (A.rating_drift_by_batch, A.RATING_DRIFT_BY_BATCH_SQL),
+    (A.exact_duplicate_lines, A.EXACT_DUPLICATE_LINES_SQL),
 ]
 
 
@@ -38,3 +39,13 @@ def test_uncommitted_batch_is_hidden(spark):
     assert A.scan_committed(spark, lake, etl.commit_log).where(f"batch_id = {batch}").count() == 0
     etl.run()
     assert A.scan_committed(spark, lake, etl.commit_log).where(f"batch_id = {batch}").count() > 0
+
+
+def test_duplicate_lines_on_made_up_rows(spark):
+    # Made-up lines: two groups of copies, one with nulls, and a near copy.
+    rows = spark.createDataFrame(
+        [(1, "a", None), (2, "a", None), (3, "a", "x"), (4, "b", "y"), (5, "b", "y"), (6, "b", "y")],
+        "row_id long, c1 string, c2 string",
+    )
+    got = sorted(tuple(r) for r in A.duplicate_lines(rows, ["c1", "c2"]).collect())
+    assert got == [(2, 1, 2), (5, 4, 3), (6, 4, 3)]
