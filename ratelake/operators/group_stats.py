@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ratelake.session import checkpointed
 
-# Largest number of groups whose statistics are broadcast to every task.
+# Largest group table broadcast to every task: rows and approximate bytes.
 MAX_BROADCAST_GROUPS = 500_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def group_means(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
@@ -50,14 +51,16 @@ def join_group_table(
     """Join a per-group table (one row per key tuple) onto every row of `df`.
 
     Keys match null-safely. The table is materialised in the checkpoint folder and
-    broadcast only when its row count is within `max_broadcast_groups`.
+    broadcast only when its row count is within `max_broadcast_groups` and its
+    size (text bytes plus 8 bytes per other value) within `MAX_BROADCAST_BYTES`.
     """
     table = checkpointed(table)
     others = [c for c in table.columns if c not in keys]
     renamed = table.select(
         *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)], *others
     )
-    if table.count() <= max_broadcast_groups:
+    n_rows, n_bytes = table_size(table)
+    if n_rows <= max_broadcast_groups and n_bytes <= MAX_BROADCAST_BYTES:
         renamed = F.broadcast(renamed)
     else:
         # Both sides shuffle on the key; the per-group side is hashed per task and
@@ -66,3 +69,19 @@ def join_group_table(
     cond = [df[k].eqNullSafe(renamed[f"__key_{i}"]) for i, k in enumerate(keys)]
     joined = df.join(renamed, on=cond, how="left")
     return joined.drop(*[f"__key_{i}" for i in range(len(keys))])
+
+
+def table_size(table: DataFrame) -> tuple[int, int]:
+    """(rows, approximate bytes) of a table in one aggregate: the UTF-8 length of
+    text and binary values plus 8 bytes for every other value."""
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if f.dataType.simpleString() in ("string", "binary")
+        else F.lit(8)
+        for f in table.schema.fields
+    ]
+    row_bytes = widths[0]
+    for w in widths[1:]:
+        row_bytes = row_bytes + w
+    n, size = table.agg(F.count(F.lit(1)), F.sum(row_bytes.cast("long"))).first()
+    return int(n), int(size or 0)

@@ -61,3 +61,14 @@ def test_no_python_evaluation_in_plans(spark):
     ]:
         plan = plan_text(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_group_table_over_the_byte_bound_is_not_broadcast(spark, monkeypatch):
+    from ratelake.operators import group_stats
+
+    enc = C.encode_listing(C.dlq_valid(C.listing_rows(spark, data_dir("sf0.001"))))
+    monkeypatch.setattr(group_stats, "MAX_BROADCAST_BYTES", 10)
+    plan = plan_text(attach_group_mean(enc, ["city"], "avg_rating", "m"))
+    assert "BroadcastHashJoin" not in plan and "ShuffledHashJoin" in plan
+    rows, size = group_stats.table_size(spark.createDataFrame([("ab", 1.0), (None, 2.0)], "k string, v double"))
+    assert (rows, size) == (2, 2 + 8 + 0 + 8)
