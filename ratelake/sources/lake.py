@@ -24,6 +24,11 @@ from ratelake.schemas import (
     RAW_SCHEMA,
 )
 
+# Folder value standing for an empty country text: Spark would otherwise write ""
+# as the default partition and read it back as null. The character is escaped in
+# the folder name (%01) and cannot occur in a country name.
+EMPTY_TEXT_MARK = "\u0001"
+
 DEAD_LETTER_SCHEMA = StructType(list(RAW_SCHEMA.fields) + [StructField("batch_id", LongType())])
 DEAD_LETTER_COLUMNS = ["row_id", "batch_id"] + RAW_COLUMNS[1:]
 
@@ -43,9 +48,11 @@ def write_lake(curated: DataFrame, root: str) -> None:
     Rows are rebalanced on the partition columns first: each folder gets few
     files, and adaptive execution sizes the writer tasks by data volume and splits
     a country holding a large share of the rows over several writers instead of
-    one.
+    one. An empty country text is written under `EMPTY_TEXT_MARK`.
     """
-    rows = curated.select(*LAKE_COLUMNS).hint("rebalance", *LAKE_PARTITION_COLUMNS)
+    country = F.when(F.col("country") == "", F.lit(EMPTY_TEXT_MARK)).otherwise(F.col("country"))
+    rows = curated.select(*LAKE_COLUMNS).withColumn("country", country)
+    rows = rows.hint("rebalance", *LAKE_PARTITION_COLUMNS)
     overwrite_partitions(rows, root, LAKE_PARTITION_COLUMNS)
 
 
@@ -59,8 +66,13 @@ def read_parquet_or_empty(spark: SparkSession, schema: StructType, path: str) ->
 
 
 def scan_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The whole lake as one table, country and batch_id restored from the folders."""
-    return read_parquet_or_empty(spark, LAKE_SCHEMA, root).select(*LAKE_COLUMNS)
+    """The whole lake as one table, country and batch_id restored from the folders.
+
+    The country mapping refers to the folder value only, so a filter on country
+    still prunes folders."""
+    lake = read_parquet_or_empty(spark, LAKE_SCHEMA, root)
+    country = F.when(F.col("country") == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col("country"))
+    return lake.withColumn("country", country).select(*LAKE_COLUMNS)
 
 
 def scan_lake_country(spark: SparkSession, root: str, country: str) -> DataFrame:

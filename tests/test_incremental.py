@@ -128,3 +128,21 @@ def test_batch_tags_agree_between_tree_and_binary_search(spark):
     for r in got:
         want = starts[max(0, bisect.bisect_right(starts, r.row_id) - 1)]
         assert r.a == want and r.b == want, r
+
+
+def test_lake_keeps_country_text_exactly(spark):
+    from ratelake.session import new_run_dir
+    from ratelake.schemas import LAKE_SCHEMA
+
+    # Made-up curated rows with country spellings that folders must keep apart.
+    names = ["Italy", "italy", "", " Italy", "Côte d'Ivoire", "a/b=c"]
+    rows = [(i, 7, f"r{i}", c, None, 1.0, 2.0, 4.0, 4.0, 0.0, 1, 1, 1, 0, 1) for i, c in enumerate(names)]
+    df = spark.createDataFrame(rows, LAKE_SCHEMA)
+    root = new_run_dir(spark, "country-text") + "/lake"
+    lake_io.write_lake(df, root)
+    back = {r.row_id: r.country for r in lake_io.scan_lake(spark, root).collect()}
+    assert back == dict(enumerate(names))
+    assert [r.row_id for r in lake_io.scan_lake_country(spark, root, "").collect()] == [2]
+    assert [r.row_id for r in lake_io.scan_lake_country(spark, root, "italy").collect()] == [1]
+    lake_io.write_lake(df, root)
+    assert lake_io.scan_lake(spark, root).count() == len(names)

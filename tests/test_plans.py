@@ -28,7 +28,8 @@ def test_lake_country_read_prunes_folders(spark):
     rows, history = I.source_tables(spark, sf)
     I.backfill_lake(rows, I.CommitLog(spark, f"{root}/log", history), I.EtlPaths.under(root))
     plan = plan_text(lake_io.scan_lake_country(spark, f"{root}/lake", "Italy"))
-    assert "PartitionFilters: [isnotnull(country" in plan and "(country#" in plan
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
+    assert filters and "country#" in filters[0] and "Italy" in filters[0]
     batch_plan = plan_text(lake_io.scan_lake_batch(spark, f"{root}/lake", 0))
     assert "PartitionFilters: [isnotnull(batch_id" in batch_plan
 
