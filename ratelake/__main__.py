@@ -98,21 +98,21 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ratelake", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     etl = sub.add_parser("etl", help="process the rows after the committed offset, then commit")
-    etl.add_argument("--listings", required=True)
-    etl.add_argument("--root", required=True)
-    etl.add_argument("--commits")
-    etl.add_argument("--kafka")
+    etl.add_argument("--listings", required=True, help="listing_rows Parquet table")
+    etl.add_argument("--root", required=True, help="shared folder for log, lake, stage, topic")
+    etl.add_argument("--commits", help="earlier commit log (ingest_commits table), read only")
+    etl.add_argument("--kafka", help="bootstrap servers; publish to Kafka instead of the folder topic")
     etl.add_argument("--publish-cap", type=int, default=5000, help="-1 lifts the cap")
     etl.set_defaults(run=run_etl)
     back = sub.add_parser("backfill", help="rebuild the lake from every committed increment")
-    back.add_argument("--listings", required=True)
-    back.add_argument("--root", required=True)
-    back.add_argument("--commits")
+    back.add_argument("--listings", required=True, help="listing_rows Parquet table")
+    back.add_argument("--root", required=True, help="shared folder for the rebuilt lake")
+    back.add_argument("--commits", help="commit log (ingest_commits table), read only")
     back.set_defaults(run=run_backfill)
     cons = sub.add_parser("consume", help="audit feed, niche CSV export and country counts")
-    cons.add_argument("--root", required=True)
-    cons.add_argument("--topic-path")
-    cons.add_argument("--kafka")
+    cons.add_argument("--root", required=True, help="shared folder for sinks and checkpoints")
+    cons.add_argument("--topic-path", help="folder topic to read")
+    cons.add_argument("--kafka", help="bootstrap servers of the topic's broker")
     cons.add_argument("--follow", action="store_true", help="keep running until a query stops")
     cons.add_argument("--interval", default="10 seconds")
     cons.add_argument("--max-per-trigger", type=int)
