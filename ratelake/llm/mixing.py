@@ -28,6 +28,7 @@ from ratelake.session import checkpointed, read_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
+SLICES = 64  # parts of a group of equally long documents of one source
 # Weight at the start and end of training relative to the mean, by the same order as WEIGHTS.
 SCHEDULES = ((0.5, 1.5), (1.0, 1.0), (1.5, 0.5))
 
@@ -77,7 +78,7 @@ def extra_copies(sizes: pd.DataFrame) -> pd.DataFrame:
     the words so far closest to the wanted part, so the last error is at most half
     of the smallest document.
     """
-    sizes = sizes.sort_values("size", ascending=False)
+    sizes = sizes.sort_values(["size", "_slice"], ascending=False)
     owed, extra = 0.0, []
     for size, docs, part in zip(sizes["size"], sizes["docs"], sizes["part"]):
         owed += part * size * docs
@@ -99,7 +100,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     # A key that is never null lets one shuffle serve the ranking and the join.
     key = F.when(F.col("source").isNotNull(), F.concat(F.lit("="), "source")).otherwise("")
     docs = docs.withColumns({"_key": key, "_place": F.xxhash64("doc_id", F.lit("order"))})
-    sizes = docs.groupBy("_key", "source", "size").agg(F.count("*").alias("docs"))
+    docs = docs.withColumn("_slice", F.pmod(F.col("_place"), F.lit(SLICES)))
+    sizes = docs.groupBy("_key", "source", "size", "_slice").agg(F.count("*").alias("docs"))
     targets = source_targets(sizes).withColumn(
         "ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     )
@@ -116,14 +118,14 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in plan.drop("docs", "part").schema]
     plan = plan.groupBy("_key").applyInPandas(extra_copies, ", ".join([*fields, "extra long"]))
 
-    rank = F.row_number().over(Window.partitionBy("_key", "size").orderBy("_place", "doc_id"))
-    ranked = docs.withColumn("_rank", rank).join(plan, ["_key", "size"])
+    rank = F.row_number().over(Window.partitionBy("_key", "size", "_slice").orderBy("_place", "doc_id"))
+    ranked = docs.withColumn("_rank", rank).join(plan, ["_key", "size", "_slice"])
     copies = F.col("epochs") + (F.col("_rank") <= F.col("extra")).cast("int")
     return (
         ranked.withColumn("copies", copies)
         .withColumn("taken", (F.col("copies") * F.col("size")).cast("long"))
         .withColumn("positions", training_positions())
-        .select(*[c for c in docs.columns if c not in ("_key", "_place")],
+        .select(*[c for c in docs.columns if c not in ("_key", "_place", "_slice")],
                 "source_size", "target", "copies", "taken", "positions")
     )
 
