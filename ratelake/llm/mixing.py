@@ -161,6 +161,13 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     return taken.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents in training order, each as often as the mix takes it, columns unchanged."""
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("_row"))
+    sized = with_sizes(rows).drop("text")
+    return in_training_order(mix_sources(sized)).select("_row.*")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of every document, sorted by its first training position."""
     docs = with_sizes(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size")
