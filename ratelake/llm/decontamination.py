@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.llm.bitmaps import fill_bitmap, is_set
 from ratelake.session import checkpointed, read_table
 
 SEED_WORDS = 3
@@ -33,7 +34,6 @@ COMMON_SHARE = 0.05
 LEAST_SCORE = 0.5
 MISMATCH, GAP = 0.5, 0.5
 BITMAP_BITS = 27
-SEGMENT_BITS = 16
 
 PLAIN = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 PUNCTUATION = string.punctuation.encode()
@@ -85,35 +85,13 @@ def rare_seeds(common: np.ndarray) -> Callable:
     return run
 
 
-def bitmap_segment(rows: pd.DataFrame) -> pd.DataFrame:
-    bits = np.zeros(1 << SEGMENT_BITS, bool)
-    bits[rows["bit"].to_numpy() & ((1 << SEGMENT_BITS) - 1)] = True
-    return pd.DataFrame({"segment": rows["segment"].head(1), "bits": [np.packbits(bits).tobytes()]})
-
-
-def seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """The bitmap of all seeds, put together from segments; its size doesn't depend on them."""
-    bit = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
-    segments = (
-        seeds.select(bit.alias("bit"), F.shiftright(bit, SEGMENT_BITS).alias("segment"))
-        .distinct()
-        .groupBy("segment")
-        .applyInPandas(bitmap_segment, "segment long, bits binary")
-    )
-    bitmap = np.zeros((1 << (BITMAP_BITS - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), np.uint8)
-    for row in segments.collect():
-        bitmap[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap.ravel()
-
-
 def passages_with_seeds(bitmap, longest_item: int) -> Callable:
     """Passages around possible seeds: as far as the longest item could reach from them."""
 
     def passages(words: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray]]:
         seeds = seed_numbers(word_numbers(words))
         bit = seeds >> np.uint64(64 - BITMAP_BITS)
-        held = bitmap.value[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1
-        hits = np.flatnonzero(held)
+        hits = np.flatnonzero(is_set(bitmap.value, bit))
         for near in np.split(hits, np.flatnonzero(np.diff(hits) > longest_item) + 1):
             if near.size:
                 start = max(0, near[0] - longest_item)
@@ -210,7 +188,11 @@ def benchmark_copies(
     seeds = checkpointed(
         words.mapInPandas(rare_seeds(common), f"item_id {item_type.simpleString()}, seed long")
     )
-    bitmap = spark.sparkContext.broadcast(seed_bitmap(seeds))
+    bitmap = spark.sparkContext.broadcast(
+        fill_bitmap(
+            seeds.select(F.shiftrightunsigned("seed", 64 - BITMAP_BITS).alias("bit")), BITMAP_BITS
+        )
+    )
     passages = checkpointed(
         with_key(docs.select("doc_id", "text")).mapInArrow(
             passages_with_seeds(bitmap, longest or 0),
