@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.bitmaps import fill_bitmap, is_set
-from ratelake.session import checkpointed, read_table
+from ratelake.session import read_table
 
 LEAST_WORDS = 50
 KEY_WORDS = 16  # a power of two
@@ -171,12 +171,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     bits = repeated.select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).alias("bit"))
     bitmap = docs.sparkSession.sparkContext.broadcast(fill_bitmap(bits, BITMAP_BITS))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = checkpointed(
-        keyed.mapInArrow(
-            suffixes(bitmap),
-            f"doc_key long, doc_id {id_type}, at long, key long, left binary, right binary",
-        ).withColumn("context", F.xxhash64("key", "left", "right"))
-    )
+    # Read twice rather than stored: the words around take more room than the texts.
+    found = keyed.mapInArrow(
+        suffixes(bitmap),
+        f"doc_key long, doc_id {id_type}, at long, key long, left binary, right binary",
+    ).withColumn("context", F.xxhash64("key", "left", "right"))
     matches = (
         found.groupBy("key", "context", "left", "right")
         .agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"))
