@@ -172,6 +172,20 @@ def score_texts(vocabulary, bitmap, class_counts: np.ndarray) -> Callable:
     return run
 
 
+def most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """Up to `FREQUENT` tokens by falling count.
+
+    A histogram of counts finds the least count that so many tokens reach, so that
+    tasks send these tokens only.
+    """
+    step = F.floor(F.log2("times") * 16)
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("tokens")).toPandas()
+    sizes = sizes.sort_values("step", ascending=False)
+    fitting = sizes["step"][sizes["tokens"].cumsum() <= FREQUENT]
+    reached = counts.where(step >= int(fitting.min())) if len(fitting) else counts.limit(0)
+    return reached.toPandas().sort_values(["times", "token"], ascending=[False, True])
+
+
 def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     """Scores of all texts of `docs` (doc_id, text) under the counts of the training rows.
 
@@ -186,7 +200,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         .agg(F.sum("times").alias("times"))
     )
     tokens, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    frequent = Vocabulary(counts.orderBy(F.desc("times"), "token").limit(FREQUENT).toPandas())
+    frequent = Vocabulary(most_frequent(counts))
     vocabulary = spark.sparkContext.broadcast(frequent)
     class_counts = np.bincount(frequent.classes, frequent.counts, CLASS_WORDS + 1)
     class_counts[0] = tokens - class_counts[1:].sum()
