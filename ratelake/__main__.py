@@ -102,7 +102,7 @@ def parser() -> argparse.ArgumentParser:
     etl.add_argument("--root", required=True, help="shared folder for log, lake, stage, topic")
     etl.add_argument("--commits", help="earlier commit log (ingest_commits table), read only")
     etl.add_argument("--kafka", help="bootstrap servers; publish to Kafka instead of the folder topic")
-    etl.add_argument("--publish-cap", type=int, default=5000, help="-1 lifts the cap")
+    etl.add_argument("--publish-cap", type=int, default=-1, help="send at most so many rows; -1, the default, sends all")
     etl.set_defaults(run=run_etl)
     back = sub.add_parser("backfill", help="rebuild the lake from every committed increment")
     back.add_argument("--listings", required=True, help="listing_rows Parquet table")

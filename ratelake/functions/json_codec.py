@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from ratelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 
@@ -24,12 +24,19 @@ def json_encode(df: DataFrame) -> Column:
 def json_decode(value: Column) -> Column:
     """Parse a message body into the curated struct without rejecting anything.
 
-    A null, malformed or non-object body gives a struct of nulls; a field whose JSON
+    A null, malformed or non-object body gives null; a field whose JSON
     type does not fit its column (a string for a number, "NaN" included, a boolean
     for a flag, 36.0 for an integer) is null while the other fields keep their values.
     """
-    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
-    return F.from_json(value.cast("string"), CURATED_SCHEMA, options)
+    options = {
+        "mode": "PERMISSIVE",
+        "allowNonNumericNumbers": "false",
+        "allowSingleQuotes": "false",
+    }
+    text = value.cast("string")
+    # As the only element of an array, an object can't be followed by anything else.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(CURATED_SCHEMA), options)
+    return F.when((F.size(parsed) == 1) & text.rlike(r"\}\s*\z"), F.get(parsed, F.lit(0)))
 
 
 TEXT_FIELDS = [f.name for f in CURATED_SCHEMA.fields if isinstance(f.dataType, StringType)]

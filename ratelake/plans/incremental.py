@@ -181,7 +181,7 @@ class IncrementalEtl:
         commit_log: CommitLog,
         paths: EtlPaths,
         topic: FolderTopic | KafkaTopic,
-        publish_cap: int | None = PUBLISH_CAP,
+        publish_cap: int | None = None,
     ):
         self.rows = rows
         self.commit_log = commit_log
@@ -213,7 +213,7 @@ class IncrementalEtl:
             return self.spark.createDataFrame([], LAKE_SCHEMA)
         curated = curate(staged.withColumn("batch_id", F.lit(plan.batch_id).cast("long")),
                          carry=["batch_id"])
-        lake_io.write_lake(curated, self.paths.lake)
+        lake_io.write_lake(curated, self.paths.lake, plan.batch_id)
         return lake_io.scan_lake_batch(self.spark, self.paths.lake, plan.batch_id)
 
     # task 3
@@ -258,7 +258,7 @@ class IncrementalEtl:
         return RunResult(plan, batch_rows, report, run_id)
 
 
-def publish_limit(batch_rows: DataFrame, cap: int | None = PUBLISH_CAP) -> tuple[DataFrame, int, int]:
+def publish_limit(batch_rows: DataFrame, cap: int | None = None) -> tuple[DataFrame, int, int]:
     """The `cap` rows with the smallest row_id (all rows when cap is None), the
     number the cap left out and the batch's row count. The capped rows are planned
     as a per-partition top-k and one merge."""
@@ -325,8 +325,7 @@ def backfill_lake(
     curated = curate(tagged, keys=("batch_id", "city"), carry=["batch_id"]).select(*LAKE_COLUMNS)
     lake_io.write_lake(curated, paths.lake)
     rejected = dlq_rejected(tagged)
-    if not rejected.isEmpty():
-        lake_io.write_dead_letter_rows(rejected, paths.dead_letters)
+    lake_io.write_dead_letter_rows(rejected, paths.dead_letters)
     return curated
 
 
@@ -347,6 +346,7 @@ def new_etl(spark: SparkSession, data_dir: str, label: str) -> IncrementalEtl:
         CommitLog(spark, f"{root}/commit_log", history),
         EtlPaths.under(root),
         FolderTopic(f"{root}/topic"),
+        PUBLISH_CAP,
     )
 
 
@@ -413,7 +413,7 @@ def capped_publish_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     plan, staged = etl.extract_and_validate()
     batch = etl.transform_and_partition(plan, staged)
     capped, left_out, _ = publish_limit(batch, etl.publish_cap)
-    log.info("publish cap left out %d rows", left_out)
+    log.warning("publish cap left out %d rows", left_out)
     return capped
 
 
@@ -423,7 +423,7 @@ def publish_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     plan, staged = etl.extract_and_validate()
     batch = etl.transform_and_partition(plan, staged)
     values, report = etl.publish_batch(batch)
-    log.info("sent %d messages, cap left out %d", report.sent, report.left_out)
+    log.warning("sent %d messages, cap left out %d", report.sent, report.left_out)
     return values
 
 

@@ -1,9 +1,9 @@
 """The curated lake, the dead-letter store and the stage, all plain Parquet folders.
 
-Lake layout: `<root>/country=<value>/batch_id=<n>/part-*.parquet`. Every write
-replaces only the partitions present in the data it writes (dynamic partition
-overwrite), and `batch_id` is the increment's start offset, so a retried batch
-replaces its own folders and nothing else, while earlier batches stay untouched.
+Lake layout: `<root>/batch_id=<n>/country=<value>/part-*.parquet`, where `batch_id`
+is the increment's start offset. A batch is written as a whole: a retry replaces all
+that the failed attempt left, also countries and rejects that it no longer has, and
+leaves other batches untouched. A rebuild replaces the whole lake.
 Reads pass the lake schema explicitly: partition values come back with their
 written types and text (no type inference), and filters on `country` or
 `batch_id` prune folders before any file is opened.
@@ -33,18 +33,20 @@ DEAD_LETTER_SCHEMA = StructType(list(RAW_SCHEMA.fields) + [StructField("batch_id
 DEAD_LETTER_COLUMNS = ["row_id", "batch_id"] + RAW_COLUMNS[1:]
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def replace_rows(df: DataFrame, root: str, batch_id: int | None, partition_by: list[str]) -> None:
+    """Replace one batch of a store, or with no batch_id the whole store."""
+    if batch_id is not None:
+        root, df = f"{root}/batch_id={batch_id}", df.drop("batch_id")
+        partition_by = [c for c in partition_by if c != "batch_id"]
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(root)
 
 
-def write_lake(curated: DataFrame, root: str) -> None:
+def write_lake(curated: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Write curated rows (row_id, batch_id and the 13 columns) into the lake.
 
+    They replace the batch `batch_id`, or the whole lake if none is given.
+
     Rows are rebalanced on the partition columns first: each folder gets few
     files, and adaptive execution sizes the writer tasks by data volume and splits
     a country holding a large share of the rows over several writers instead of
@@ -53,36 +55,39 @@ def write_lake(curated: DataFrame, root: str) -> None:
     country = F.when(F.col("country") == "", F.lit(EMPTY_TEXT_MARK)).otherwise(F.col("country"))
     rows = curated.select(*LAKE_COLUMNS).withColumn("country", country)
     rows = rows.hint("rebalance", *LAKE_PARTITION_COLUMNS)
-    overwrite_partitions(rows, root, LAKE_PARTITION_COLUMNS)
+    replace_rows(rows, root, batch_id, ["batch_id", "country"])
 
 
-def read_parquet_or_empty(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+def read_parquet_or_empty(
+    spark: SparkSession, schema: StructType, path: str, base: str | None = None
+) -> DataFrame:
+    """Read a folder, empty if it doesn't exist; `base` is the root of its partition folders."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
 
 
-def scan_lake(spark: SparkSession, root: str) -> DataFrame:
+def scan_lake(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The whole lake as one table, country and batch_id restored from the folders.
 
     The country mapping refers to the folder value only, so a filter on country
     still prunes folders."""
-    lake = read_parquet_or_empty(spark, LAKE_SCHEMA, root)
+    lake = read_parquet_or_empty(spark, LAKE_SCHEMA, folder or root, root)
     country = F.when(F.col("country") == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col("country"))
     return lake.withColumn("country", country).select(*LAKE_COLUMNS)
 
 
 def scan_lake_country(spark: SparkSession, root: str, country: str) -> DataFrame:
-    """One country's lake rows; only that country's folders are listed and read."""
+    """One country's lake rows; only that country's folders are read."""
     return scan_lake(spark, root).where(F.col("country") == F.lit(country))
 
 
 def scan_lake_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """One batch's lake rows; only that batch's folders are read."""
-    return scan_lake(spark, root).where(F.col("batch_id") == F.lit(batch_id))
+    """One batch's lake rows; only that batch's folder is listed and read."""
+    return scan_lake(spark, root, f"{root}/batch_id={batch_id}")
 
 
 def lake_partition_counts(lake: DataFrame) -> DataFrame:
@@ -90,23 +95,14 @@ def lake_partition_counts(lake: DataFrame) -> DataFrame:
     return lake.groupBy("country", "batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def write_dead_letters(rejected: DataFrame, root: str, batch_id: int) -> bool:
-    """Store rejected raw rows under `batch_id=<n>`, replacing only that batch.
-
-    Writes nothing and returns False when there are no rejected rows.
-    """
-    if rejected.isEmpty():
-        return False
-    rows = rejected.select(*RAW_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    write_dead_letter_rows(rows, root)
-    return True
+def write_dead_letters(rejected: DataFrame, root: str, batch_id: int) -> None:
+    """Store a batch's rejected raw rows, replacing those of an earlier attempt, also by none."""
+    rejected.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
 def write_dead_letter_rows(rows: DataFrame, root: str) -> None:
-    """Write rejected rows that carry their batch_id, replacing only those batches."""
-    out = rows.select(*DEAD_LETTER_COLUMNS)
-    out = out.hint("rebalance", "batch_id")
-    overwrite_partitions(out, root, ["batch_id"])
+    """Replace the whole store by rejected rows that carry their batch_id."""
+    replace_rows(rows.select(*DEAD_LETTER_COLUMNS).hint("rebalance", "batch_id"), root, None, ["batch_id"])
 
 
 def scan_dead_letters(spark: SparkSession, root: str) -> DataFrame:

@@ -30,11 +30,13 @@ from ratelake.schemas import CSV_EXPORT_COLUMNS, NUMERIC_TEXT_COLUMNS
 from ratelake.session import read_table
 
 # One record: quoted fields, unquoted characters and commas, up to a line end.
-CSV_RECORD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]++|,)++'
+# A quote has a meaning only as a field's first character.
+FIELD = r'(?:"(?:[^"]++|"")*+"(?:(?!\r?\n)[^,])*+|(?!")(?:(?!\r?\n)[^,])*+)'
+CSV_RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 # One field of a record, after the comma that precedes it, captured in group 1.
 # Records get a leading comma, so no field match is empty (an empty match would
 # make the matcher skip the next character).
-CSV_FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
+CSV_FIELD = f",({FIELD})"
 
 OUTPUT_COLUMNS = ["file_path", "record_no"] + CSV_EXPORT_COLUMNS
 
@@ -46,7 +48,7 @@ def _fields(record: Column) -> Column:
 
 def _unquote(f: Column) -> Column:
     """Strip a field's quotes and undouble inner quotes; unquoted empty is null."""
-    inner = F.regexp_replace(F.substring(f, 2, 1_000_000_000), '"$', "")
+    inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f)), r'"\z', "")
     inner = F.regexp_replace(inner, '""', '"')
     return F.when(f.startswith('"'), inner).when(f == "", F.lit(None).cast("string")).otherwise(f)
 

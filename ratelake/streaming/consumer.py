@@ -16,7 +16,6 @@ the last committed batch and never writes a record twice.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +99,7 @@ def start_niche_csv(
 def read_niche_csv(spark: SparkSession, path: str) -> DataFrame:
     """The CSV export read back with the curated types (committed files only)."""
     try:
-        return spark.read.schema(CURATED_SCHEMA).option("multiLine", "true").csv(path)
+        return spark.read.schema(CURATED_SCHEMA).option("multiLine", "true").option("nullValue", "\u0001").csv(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], CURATED_SCHEMA)
@@ -120,16 +119,16 @@ def read_parquet_sink(spark: SparkSession, path: str, schema: StructType) -> Dat
 def start_country_counts(
     decoded: DataFrame, path: str, checkpoint: str, trigger: Trigger = BOUNDED
 ) -> StreamingQuery:
-    """Running count per country; after every micro-batch the complete table
-    replaces the snapshot at `path`."""
+    """Running count per country; every micro-batch writes the complete table
+    as a snapshot of its own under `path`, so readers always find the last one."""
     counts = count_by_key(decoded, "country")
 
-    def replace_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/snapshot={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(replace_snapshot)
+        .foreachBatch(write_snapshot)
         .option("checkpointLocation", checkpoint)
     )
     return trigger.apply(writer).start()
@@ -137,7 +136,10 @@ def start_country_counts(
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The latest count snapshot; empty when no micro-batch has run yet."""
-    return read_parquet_or_empty(spark, StructType.fromDDL(COUNT_SCHEMA), path)
+    schema = StructType.fromDDL(COUNT_SCHEMA + ", snapshot bigint")
+    snapshots = read_parquet_or_empty(spark, schema, path)
+    newest = snapshots.agg(F.max("snapshot")).first()[0]
+    return snapshots.where(F.col("snapshot") == F.lit(newest)).drop("snapshot")
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,7 @@ def run_consumer(
     """Start the three outputs from one stream definition and wait.
 
     A bounded run waits until each has processed what is available. An unbounded
-    run waits until any query ends (or fails), then stops the others.
+    run waits until any of the three ends (or fails), then stops the others.
     """
     decoded = decoded_stream(spark, topic, max_per_trigger)
     queries = [
@@ -177,7 +179,8 @@ def run_consumer(
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
@@ -196,18 +199,15 @@ def run_niche_export_in_steps(
     checkpoint: str,
     batches_per_run: int,
     max_per_trigger: int = 1,
-    max_runs: int = 1000,
-    idle_seconds: float = 30.0,
+    stopped_runs: int = 3,
 ) -> int:
     """Run the CSV export, stopping it after `batches_per_run` micro-batches and
-    restarting it from its checkpoint, until the stream has caught up.
+    restarting it from its checkpoint; a last run takes all that is left.
 
-    Returns the number of runs. Each run resumes after the last micro-batch the
-    checkpoint committed. A run that finds no new data (or completes no batch for
-    `idle_seconds`) means the stream has caught up.
+    Returns the number of runs. Each resumes after the last micro-batch that the
+    checkpoint committed. The last ends only when everything available is read.
     """
-    runs = 0
-    while runs < max_runs:
+    for _ in range(stopped_runs):
         decoded = decoded_stream(spark, topic, max_per_trigger)
         writer = (
             niche_rows(decoded)
@@ -219,25 +219,13 @@ def run_niche_export_in_steps(
             .trigger(processingTime="0 seconds")
         )
         query = writer.start()
-        runs += 1
-        idle = False
-        seen, changed = 0, time.monotonic()
         while query.isActive:
             query.awaitTermination(0.1)
             done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= batches_per_run:
-                break
-            if len(done) != seen:
-                seen, changed = len(done), time.monotonic()
-            status = query.status
-            waiting = status["message"] == "Waiting for data to arrive"
-            quiet = time.monotonic() - changed > idle_seconds
-            if not status["isTriggerActive"] and (waiting or quiet):
-                idle = True
+            if len(done) >= batches_per_run or query.status["message"] == "Waiting for data to arrive":
                 break
         query.stop()
         if query.exception() is not None:
             raise query.exception()
-        if idle:
-            return runs
-    return runs
+    start_niche_csv(decoded_stream(spark, topic, max_per_trigger), csv_path, checkpoint).awaitTermination()
+    return stopped_runs + 1

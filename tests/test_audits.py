@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from ratelake.plans import audits as A
 
 CASES = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from support import data_dir
 from ratelake.__main__ import main
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from ratelake.plans import curate as C
 from ratelake.plans import listings as L
 
@@ -65,7 +65,7 @@ def test_entry_slice_has_expected_columns(spark):
 
 def test_shuffle_join_path_gives_the_same_means(spark):
     from ratelake.operators.group_stats import attach_group_mean
-    from conftest import normalise
+    from support import normalise
 
     enc = C.encode_listing(C.dlq_valid(C.listing_rows(spark, data_dir("odd"))))
     small = attach_group_mean(enc, ["city"], "avg_rating", "m")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from ratelake.plans import audits, curate, explore, incremental, listings, messages, models, streams
 from ratelake.sources import landing_csv
 

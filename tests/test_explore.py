@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from support import assert_same_rows, data_dir, duck
 from ratelake.operators import profiling
 from ratelake.plans import explore as E
 

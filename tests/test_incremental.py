@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from ratelake.plans import incremental as I
 from ratelake.sources import lake as lake_io
 from ratelake.sources.topic import read_topic

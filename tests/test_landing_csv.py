@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, normalise
+from support import data_dir, normalise
 from ratelake.schemas import CSV_EXPORT_COLUMNS, NUMERIC_TEXT_COLUMNS
 from ratelake.sources.landing_csv import landing_records, parse_csv_exports
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from support import assert_same_rows, data_dir, duck
 from ratelake.plans import models as Mo
 
 SCALE = "sf0.01"

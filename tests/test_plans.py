@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from conftest import data_dir
+from support import data_dir
 from ratelake.operators.group_stats import attach_group_mean
 from ratelake.plans import curate as C
 from ratelake.plans import explore as E
