@@ -1,6 +1,7 @@
 """Command-line entry: run one job against explicit paths.
 
     python -m ratelake etl --listings <table> --root <folder> [--commits <table>]
+    python -m ratelake etl --csv <folder> --root <folder>
     python -m ratelake backfill --listings <table> --root <folder> [--commits <table>]
     python -m ratelake consume --root <folder> (--topic-path <folder> | --kafka <servers>) [--follow]
     python -m ratelake train --lake <folder> [--commit-log <folder>]
@@ -18,13 +19,15 @@ import argparse
 import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.plans import explore as explore_plans
 from ratelake.plans import incremental as I
 from ratelake.plans import models
 from ratelake.plans.audits import scan_committed
+from ratelake.plans.landing_etl import landing_etl
 from ratelake.sources import lake as lake_io
+from ratelake.sources.landing_csv import landing_files
 from ratelake.sources.topic import FolderTopic, KafkaTopic
 from ratelake.streaming import consumer
 
@@ -41,14 +44,20 @@ def _log(spark: SparkSession, args) -> I.CommitLog:
     return I.CommitLog(spark, f"{args.root}/commit_log", history)
 
 
+def print_table(rows: DataFrame) -> None:
+    """Print a summary with all its rows."""
+    rows.show(max(1, rows.count()), truncate=False)
+
+
 def run_etl(spark: SparkSession, args) -> None:
-    etl = I.IncrementalEtl(
-        spark.read.parquet(args.listings),
-        _log(spark, args),
-        I.EtlPaths.under(args.root),
-        _topic(args),
-        publish_cap=None if args.publish_cap < 0 else args.publish_cap,
-    )
+    cap = None if args.publish_cap < 0 else args.publish_cap
+    if args.csv:
+        etl = landing_etl(landing_files(spark, args.csv), args.root, _topic(args), cap)
+    else:
+        rows = spark.read.parquet(args.listings)
+        etl = I.IncrementalEtl(
+            rows, _log(spark, args), I.EtlPaths.under(args.root), _topic(args), cap
+        )
     result = etl.run()
     plan = result.plan
     if not plan.has_data:
@@ -56,19 +65,19 @@ def run_etl(spark: SparkSession, args) -> None:
         return
     print(f"batch {plan.batch_id}: rows {plan.start_row}..{plan.end_row - 1} ({plan.n_rows} lines)")
     print(f"published {result.published.sent}, left out by the cap {result.published.left_out}")
-    lake_io.lake_partition_counts(result.batch_rows).orderBy("country").show(100, truncate=False)
+    print_table(lake_io.lake_partition_counts(result.batch_rows).orderBy("country"))
 
 
 def run_backfill(spark: SparkSession, args) -> None:
     rows = I.backfill_lake(spark.read.parquet(args.listings), _log(spark, args), I.EtlPaths.under(args.root))
-    lake_io.lake_partition_counts(rows).groupBy("batch_id").sum("n_rows").orderBy("batch_id").show(1000)
+    print_table(rows.groupBy("batch_id").count().orderBy("batch_id"))
 
 
 def run_consume(spark: SparkSession, args) -> None:
     trigger = consumer.Trigger(available_now=not args.follow, interval=args.interval)
     paths = consumer.ConsumerPaths.under(args.root)
     consumer.run_consumer(spark, _topic(args), paths, trigger, args.max_per_trigger)
-    consumer.read_counts(spark, paths.counts).orderBy("country").show(1000, truncate=False)
+    print_table(consumer.read_counts(spark, paths.counts).orderBy("country"))
 
 
 def run_train(spark: SparkSession, args) -> None:
@@ -91,14 +100,16 @@ def run_train(spark: SparkSession, args) -> None:
 
 
 def run_explore(spark: SparkSession, args) -> None:
-    explore_plans.report(spark.read.parquet(args.listings)).show(1000, truncate=False)
+    print_table(explore_plans.report(spark.read.parquet(args.listings)))
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ratelake", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     etl = sub.add_parser("etl", help="process the rows after the committed offset, then commit")
-    etl.add_argument("--listings", required=True, help="listing_rows Parquet table")
+    source = etl.add_mutually_exclusive_group(required=True)
+    source.add_argument("--listings", help="listing_rows Parquet table")
+    source.add_argument("--csv", help="folder of CSV exports; each run takes the new files")
     etl.add_argument("--root", required=True, help="shared folder for log, lake, stage, topic")
     etl.add_argument("--commits", help="earlier commit log (ingest_commits table), read only")
     etl.add_argument("--kafka", help="bootstrap servers; publish to Kafka instead of the folder topic")

@@ -203,13 +203,18 @@ def sql_number(c: str) -> str:
     return SQL_NUMBER.format(c=c)
 
 
+def sql_strip(c: str) -> str:
+    """Column `c` without white space at its ends, in SQL."""
+    return _STRIP.format(c=c)
+
+
 ENCODED_VALID_SQL = f"""
 SELECT row_id, restaurant_name, country, city,
        {sql_number('latitude')} AS latitude,
        {sql_number('longitude')} AS longitude,
        coalesce({sql_number('avg_rating')}, 0.0) AS avg_rating,
        coalesce(CAST(trunc({sql_number('total_reviews_count')}) AS INTEGER), 0) AS total_reviews_count,
-       {_PRICE.format(s=_STRIP.format(c='price_level'))} AS price_level_num,
+       {_PRICE.format(s=sql_strip('price_level'))} AS price_level_num,
        CASE WHEN claimed = 'Claimed' THEN 1 ELSE 0 END AS is_claimed,
        CASE WHEN vegetarian_friendly = 'Y' THEN 1 ELSE 0 END AS is_veg_friendly,
        CASE WHEN gluten_free = 'Y' THEN 1 ELSE 0 END AS is_gluten_free
@@ -258,7 +263,7 @@ SELECT row_id, {_STRIP.format(c='price_level')} AS price_level_stripped FROM lis
 """
 
 PRICE_LEVEL_CODES_SQL = f"""
-SELECT row_id, {_PRICE.format(s=_STRIP.format(c='price_level'))} AS price_level_num
+SELECT row_id, {_PRICE.format(s=sql_strip('price_level'))} AS price_level_num
 FROM listing_rows
 """
 

@@ -23,11 +23,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from ratelake.functions.json_codec import json_encode
 from ratelake.operators.quality import dlq_rejected, dlq_valid
@@ -271,41 +268,18 @@ def publish_limit(batch_rows: DataFrame, cap: int | None = None) -> tuple[DataFr
 # ---- backfill -----------------------------------------------------------------------
 
 
-# Largest number of increments tagged with a comparison tree; beyond it the tree
-# would outgrow generated code, and a vectorised binary search is used instead.
-TREE_LIMIT = 512
+def batch_of(row_id: Column, starts: list[int]) -> Column:
+    """The greatest of the sorted start offsets <= row_id (the first for smaller ids).
 
-
-def batch_of(row_id: Column, starts: list[int], tree_limit: int = TREE_LIMIT) -> Column:
-    """The greatest start offset <= row_id (the first start for smaller ids).
-
-    Up to `tree_limit` increments this is a balanced comparison tree: about
-    log2(k) comparisons per row in generated code. Beyond it, a Pandas UDF runs a
-    binary search (numpy.searchsorted) over the broadcast sorted offsets, one
-    Arrow batch at a time.
+    A binary search in steps of falling powers of two over the literal offsets.
     """
-    if len(starts) <= tree_limit:
-
-        def build(lo: int, hi: int) -> Column:
-            if lo == hi:
-                return F.lit(starts[lo]).cast("long")
-            mid = (lo + hi + 1) // 2
-            return F.when(row_id < F.lit(starts[mid]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-        return build(0, len(starts) - 1)
-    return _searchsorted_batch(SparkSession.getActiveSession(), starts)(row_id)
-
-
-def _searchsorted_batch(spark: SparkSession, starts: list[int]):
-    shared = spark.sparkContext.broadcast(np.asarray(sorted(starts), dtype=np.int64))
+    offsets = F.lit(starts).cast("array<bigint>")
+    steps = [1 << k for k in reversed(range(len(starts).bit_length()))]
 
-    @pandas_udf("long")
-    def greatest_start(ids: pd.Series) -> pd.Series:
-        offsets = shared.value
-        pos = np.searchsorted(offsets, ids.to_numpy(dtype=np.int64), side="right") - 1
-        return pd.Series(offsets[np.clip(pos, 0, None)])
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(offsets, at + step) <= row_id, at + step).otherwise(at)
 
-    return greatest_start
+    return F.get(offsets, F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance))
 
 
 def backfill_lake(

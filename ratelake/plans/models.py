@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ratelake.operators.filters import rated_filter
+from ratelake.operators.quality import dlq_valid
 from ratelake.plans.curate import CURATE_LISTINGS_SQL as _CURATED
-from ratelake.plans.curate import curate_listings
+from ratelake.plans.curate import curate_listings, encode_listing, listing_rows
 from ratelake.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 
 SPLIT_SEED = 42
@@ -183,7 +184,8 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """(row_id, 'train' or 'test') for every training row."""
-    return split_rows(training_rows(spark, data_dir)).select("row_id", "split")
+    rated = rated_filter(encode_listing(dlq_valid(listing_rows(spark, data_dir))))
+    return split_rows(rated).select("row_id", "split")
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> PreparedSplit:
@@ -252,7 +254,9 @@ def linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by the linear model."""
     prep = _prepared(spark, data_dir)
-    return _scored(_fit(fit_linear, prep), prep)
+    model = _fit(fit_linear, prep)
+    prep.release()
+    return _scored(model, prep)
 
 
 def linear_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +290,9 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by the forest (mean of its trees)."""
     prep = _prepared(spark, data_dir)
-    return _scored(_fit(fit_forest, prep), prep)
+    model = _fit(fit_forest, prep)
+    prep.release()
+    return _scored(model, prep)
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ written types and text (no type inference), and filters on `country` or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -95,9 +97,14 @@ def lake_partition_counts(lake: DataFrame) -> DataFrame:
     return lake.groupBy("country", "batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def write_dead_letters(rejected: DataFrame, root: str, batch_id: int) -> None:
-    """Store a batch's rejected raw rows, replacing those of an earlier attempt, also by none."""
-    rejected.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def write_dead_letters(
+    rejected: DataFrame, root: str, batch_id: int, carry: Sequence[str] = ()
+) -> None:
+    """Store a batch's rejected raw rows, replacing those of an earlier attempt, also by none.
+
+    `carry` names further columns to keep with them.
+    """
+    rejected.select(*RAW_COLUMNS, *carry).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
 def write_dead_letter_rows(rows: DataFrame, root: str) -> None:

@@ -53,9 +53,15 @@ def _unquote(f: Column) -> Column:
     return F.when(f.startswith('"'), inner).when(f == "", F.lit(None).cast("string")).otherwise(f)
 
 
-def parse_csv_exports(files: DataFrame, path_col: str = "file_path", content_col: str = "content") -> DataFrame:
+def parse_csv_exports(
+    files: DataFrame,
+    path_col: str = "file_path",
+    content_col: str = "content",
+    numbers: bool = True,
+) -> DataFrame:
     """One row per data record of every file: path, 0-based record number and the
-    export columns, numbers parsed under the number rule."""
+    export columns. Numeric columns are parsed under the number rule, or left as
+    text without `numbers`."""
     content = F.regexp_replace(F.col(content_col), r"^\x{FEFF}", "")
     records = files.select(
         F.col(path_col).alias("file_path"),
@@ -81,7 +87,7 @@ def parse_csv_exports(files: DataFrame, path_col: str = "file_path", content_col
         value = F.when(
             (pos > 0) & (pos <= F.size("_f")), F.element_at(F.col("_f"), F.greatest(pos, F.lit(1)))
         )
-        if name in NUMERIC_TEXT_COLUMNS:
+        if numbers and name in NUMERIC_TEXT_COLUMNS:
             value = parse_number(value)
         cols.append(value.alias(name))
     return parsed.select("file_path", "record_no", *cols)
@@ -90,6 +96,20 @@ def parse_csv_exports(files: DataFrame, path_col: str = "file_path", content_col
 RAW_CSV_SCHEMA = StructType([StructField(c, StringType()) for c in CSV_EXPORT_COLUMNS])
 
 
+def landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under a folder as a landing table: file_path, landed_at, content.
+
+    `landed_at` is the file's modification time. Each file is one row, so it must
+    fit into a task's memory.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def read_landing_folder(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a folder of CSV exports with Spark's reader: header line, doubled-quote
     escapes, quoted line breaks (`multi_line`, which reads each file whole) and

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["listing_rows", "landing_csv", "topic_messages", "ingest_commits"]
+TABLES = ["listing_rows", "landing_csv", "topic_messages", "ingest_commits", "listing_scrapes"]
 
 
 def data_root() -> str:

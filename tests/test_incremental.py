@@ -111,7 +111,7 @@ def test_empty_increment_publishes_nothing(spark):
     assert etl.run().run_id is None and log.entries().count() == 0
 
 
-def test_batch_tags_agree_between_tree_and_binary_search(spark):
+def test_batch_of_any_number_of_increments(spark):
     import random
 
     rng = random.Random(7)
@@ -120,14 +120,11 @@ def test_batch_tags_agree_between_tree_and_binary_search(spark):
         rng.randrange(0, 2 * 10**15) for _ in range(2000)
     ]
     df = spark.createDataFrame([(i,) for i in ids], "row_id long")
-    tree = I.batch_of(F.col("row_id"), starts, tree_limit=10**6)
-    search = I.batch_of(F.col("row_id"), starts, tree_limit=10)
-    got = df.select("row_id", tree.alias("a"), search.alias("b")).collect()
     import bisect
 
-    for r in got:
-        want = starts[max(0, bisect.bisect_right(starts, r.row_id) - 1)]
-        assert r.a == want and r.b == want, r
+    for some in (starts, starts[:1], starts[:2], starts[:512]):
+        for r in df.select("row_id", I.batch_of(F.col("row_id"), some).alias("batch")).collect():
+            assert r.batch == some[max(0, bisect.bisect_right(some, r.row_id) - 1)], r
 
 
 def test_lake_keeps_country_text_exactly(spark):
