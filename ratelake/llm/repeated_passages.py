@@ -83,7 +83,8 @@ def suffix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def suffixes(bitmap) -> Callable:
     """The suffixes whose key may repeat, with the words around: left ones nearest first.
 
-    Words are 32-bit numbers here, 0 beyond either end of the text.
+    Words are numbers of three bytes here, 0 beyond either end of the text. Two
+    different words are taken for one once in eight million comparisons.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +101,7 @@ def suffixes(bitmap) -> Callable:
             places, keys = places[held], keys[held]
             short = np.zeros(words.size + REACH + RIGHT, np.uint32)
             short[REACH : REACH + words.size] = words.astype(np.uint32) | np.uint32(1)
+            short = short.view(np.uint8).reshape(-1, 4)[:, :3]
             middle = places[:, None] + REACH
             rows += [row] * places.size
             at.append(places)
@@ -122,6 +124,12 @@ def suffixes(bitmap) -> Callable:
     return run
 
 
+def word_table(cells: pd.Series) -> np.ndarray:
+    """One row of word numbers for each cell of `suffixes`' left or right words."""
+    parts = np.frombuffer(b"".join(cells), np.uint8).reshape(len(cells), -1, 3).astype(np.uint32)
+    return parts[..., 0] | parts[..., 1] << 8 | parts[..., 2] << 16
+
+
 def common_words(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """How many words in a row agree, from the first on, in each pair of rows."""
     return np.logical_and.accumulate((one == other) & (one != 0), axis=1).sum(axis=1)
@@ -133,10 +141,7 @@ def compare_neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     for frame in frames:
         frame = frame if last is None else pd.concat([last, frame])
         last = frame.tail(1)
-        left, right = (
-            np.frombuffer(b"".join(frame[c]), np.uint32).reshape(len(frame), -1)
-            for c in ("left", "right")
-        )
+        left, right = word_table(frame["left"]), word_table(frame["right"])
         key, low, high, context = (frame[c].to_numpy() for c in ("key", "low", "high", "context"))
         before, after = common_words(left[:-1], left[1:]), common_words(right[:-1], right[1:])
         one_document = (low[:-1] == high[:-1]) & (low[1:] == high[1:]) & (low[:-1] == low[1:])
@@ -175,12 +180,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = keyed.mapInArrow(
         suffixes(bitmap),
         f"doc_key long, doc_id {id_type}, at long, key long, left binary, right binary",
-    ).withColumn("context", F.xxhash64("key", "left", "right"))
+    )
+    context = F.xxhash64("key", "left", "right").alias("context")
     matches = (
-        found.groupBy("key", "context", "left", "right")
+        found.groupBy("key", "left", "right")
         .agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"))
         .repartition("key")
         .sortWithinPartitions("key", "right", "left")
+        .select("*", context)
         .mapInPandas(compare_neighbours, "context long, before long, after long")
         .groupBy("context")
         .agg(F.max(F.struct(F.expr("before + after"), "before", "after")).alias("best"))
@@ -190,7 +197,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         (F.col("at") + F.col("best.after")).alias("end_word"),
     )
     spans = (
-        found.select("doc_key", "doc_id", "at", "context")
+        found.select("doc_key", "doc_id", "at", context)
         .join(matches, "context")
         .groupBy("doc_key")
         .agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_set(span)).alias("spans"))
