@@ -5,8 +5,8 @@ A place is a minimiser if the hash of the `KEY_WORDS` words from there is the
 smallest in some run of `REACH` places, so any two equal passages of `LEAST_WORDS`
 words share one, at the same place. Suffixes whose first words are unique in the
 corpus go early, by means of a bitmap of fixed size. The others are sorted by
-their words; neighbours are compared and their match is extended to the right and
-to the left. As minimisers are at most `REACH` places apart, each needs to look
+their words, once to the right and once to the left; neighbours are compared and
+their match is extended both ways. As minimisers are at most `REACH` places apart, each needs to look
 only that far; a longer passage is the union of what its minimisers find.
 
 Copies with the same surroundings are counted, not compared, so a passage in a
@@ -34,7 +34,6 @@ from ratelake.session import read_table
 LEAST_WORDS = 50
 KEY_WORDS = 16  # a power of two
 REACH = LEAST_WORDS - KEY_WORDS + 1
-RIGHT = KEY_WORDS + REACH
 BITMAP_BITS = 27
 
 
@@ -83,6 +82,7 @@ def suffix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def suffixes(bitmap) -> Callable:
     """The suffixes whose key may repeat, with the words around: left ones nearest first.
 
+    The right ones start after the words of the key, which equal keys have in common.
     Words are numbers of three bytes here, 0 beyond either end of the text. Two
     different words are taken for one once in eight million comparisons.
     """
@@ -99,7 +99,7 @@ def suffixes(bitmap) -> Callable:
             places, keys = minimisers(words)
             held = is_set(bitmap.value, keys >> np.uint64(64 - BITMAP_BITS))
             places, keys = places[held], keys[held]
-            short = np.zeros(words.size + REACH + RIGHT, np.uint32)
+            short = np.zeros(words.size + 2 * REACH, np.uint32)
             short[REACH : REACH + words.size] = words.astype(np.uint32) | np.uint32(1)
             short = short.view(np.uint8).reshape(-1, 4)[:, :3]
             middle = places[:, None] + REACH
@@ -107,7 +107,7 @@ def suffixes(bitmap) -> Callable:
             at.append(places)
             found.append(keys)
             left += [x.tobytes() for x in short[middle - 1 - np.arange(REACH)]]
-            right += [x.tobytes() for x in short[middle + np.arange(RIGHT)]]
+            right += [x.tobytes() for x in short[middle + KEY_WORDS + np.arange(REACH)]]
         taken = pa.array(rows, pa.int64())
         return pa.RecordBatch.from_arrays(
             [
@@ -136,22 +136,23 @@ def common_words(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def compare_neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches (context, before, after) of each context with its neighbours in sorted order."""
+    """Matches (context, key, before, after) of each context with its neighbours in sorted order."""
     last = None
     for frame in frames:
         frame = frame if last is None else pd.concat([last, frame])
         last = frame.tail(1)
         left, right = word_table(frame["left"]), word_table(frame["right"])
         key, low, high, context = (frame[c].to_numpy() for c in ("key", "low", "high", "context"))
-        before, after = common_words(left[:-1], left[1:]), common_words(right[:-1], right[1:])
+        before, after = common_words(left[:-1], left[1:]), common_words(right[:-1], right[1:]) + KEY_WORDS
         one_document = (low[:-1] == high[:-1]) & (low[1:] == high[1:]) & (low[:-1] == low[1:])
         hit = (key[:-1] == key[1:]) & (before + after >= LEAST_WORDS) & ~one_document
         # Several documents with the very same words around match in all of them.
-        alone_before, alone_after = (left != 0).sum(axis=1), (right != 0).sum(axis=1)
+        alone_before, alone_after = (left != 0).sum(axis=1), (right != 0).sum(axis=1) + KEY_WORDS
         shared = (low != high) & (alone_before + alone_after >= LEAST_WORDS)
         yield pd.DataFrame(
             {
                 "context": np.concatenate([context[:-1][hit], context[1:][hit], context[shared]]),
+                "key": np.concatenate([key[:-1][hit], key[1:][hit], key[shared]]),
                 "before": np.concatenate([before[hit], before[hit], alone_before[shared]]),
                 "after": np.concatenate([after[hit], after[hit], alone_after[shared]]),
             }
@@ -182,23 +183,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         f"doc_key long, doc_id {id_type}, at long, key long, left binary, right binary",
     )
     context = F.xxhash64("key", "left", "right").alias("context")
-    matches = (
+    contexts = (
         found.groupBy("key", "left", "right")
         .agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"))
         .repartition("key")
-        .sortWithinPartitions("key", "right", "left")
+    )
+    to_the_right, to_the_left = (
+        contexts.sortWithinPartitions("key", *order)
         .select("*", context)
-        .mapInPandas(compare_neighbours, "context long, before long, after long")
+        .mapInPandas(compare_neighbours, "context long, key long, before long, after long")
+        for order in (("right", "left"), ("left", "right"))
+    )
+    matches = (
+        to_the_right.union(to_the_left)
         .groupBy("context")
-        .agg(F.max(F.struct(F.expr("before + after"), "before", "after")).alias("best"))
+        .agg(F.first("key").alias("key"), F.max("before").alias("before"), F.max("after").alias("after"))
     )
     span = F.struct(
-        (F.col("at") - F.col("best.before")).alias("first_word"),
-        (F.col("at") + F.col("best.after")).alias("end_word"),
+        (F.col("at") - F.col("before")).alias("first_word"),
+        (F.col("at") + F.col("after")).alias("end_word"),
     )
     spans = (
-        found.select("doc_key", "doc_id", "at", context)
-        .join(matches, "context")
+        found.select("doc_key", "doc_id", "at", "key", context)
+        # The key adds nothing to the match, but has both sides shuffled for this join;
+        # only then does Spark split a context that very many documents have.
+        .join(matches, ["context", "key"])
         .groupBy("doc_key")
         .agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_set(span)).alias("spans"))
     )

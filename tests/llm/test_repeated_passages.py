@@ -37,3 +37,16 @@ def test_all_shared_passages_and_no_others(spark):
 
 def test_empty_table(spark):
     assert repeated_passages(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_common_phrase_within_different_passages(spark):
+    """Texts that share a passage up to or from a phrase that very many texts hold."""
+    phrase = prose(1, 20)
+    texts = [f"{prose(10 + i, 60)} {phrase} {prose(100 + i, 60)}" for i in range(60)]
+    texts += [f"{prose(200 + i, 9)} {prose(300 + i // 2, 45)} {phrase} {prose(400 + i, 60)}" for i in range(20)]
+    texts += [f"{prose(500 + i, 60)} {phrase} {prose(600 + i // 2, 45)} {prose(700 + i, 9)}" for i in range(20)]
+    got = {
+        r["doc_id"]: [w for p in r["passages"] for w in range(p["first_word"], p["end_word"])]
+        for r in repeated_passages(documents(spark, texts)).collect()
+    }
+    assert got == slow_passages(texts)
