@@ -23,7 +23,7 @@ from ratelake.functions.numbers import is_number
 from ratelake.operators.group_stats import join_group_table
 from ratelake.plans import incremental as I
 from ratelake.plans.curate import SQL_NUMBER
-from ratelake.schemas import CRITICAL_COLUMNS, NUMERIC_TEXT_COLUMNS, RAW_COLUMNS
+from ratelake.schemas import CRITICAL_COLUMNS, LAKE_COLUMNS, NUMERIC_TEXT_COLUMNS, RAW_COLUMNS
 from ratelake.session import new_run_dir
 from ratelake.sources import lake as lake_io
 
@@ -34,11 +34,10 @@ CONTENT_COLUMNS = RAW_COLUMNS[3:]
 
 def scan_committed(spark: SparkSession, lake_root: str, commit_log: I.CommitLog) -> DataFrame:
     """Lake rows of committed batches only (batch_id = a committed run's start_row)."""
-    committed = sorted({s for s, _ in commit_log.committed_ranges()})
-    lake = lake_io.scan_lake(spark, lake_root)
-    if not committed:
-        return lake.where(F.lit(False))
-    return lake.where(F.col("batch_id").isin(committed))
+    committed = commit_log.entries().where(F.col("status") == "committed")
+    return lake_io.scan_lake(spark, lake_root).join(
+        committed.select(F.col("start_row").alias("batch_id")), "batch_id", "left_semi"
+    ).select(*LAKE_COLUMNS)
 
 
 def missing_reasons(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from ratelake.schemas import CURATED_SCHEMA
 from ratelake.session import new_run_dir, read_table
 from ratelake.sources.topic import FolderTopic, append_segment, read_topic
 
+log = logging.getLogger(__name__)
+
 
 def topic_table(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The topic whose records are stored as the folder's `topic_messages` table.
@@ -41,6 +45,7 @@ def published_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(new_run_dir(spark, "topic"))
     values = encoded_listings(spark, data_dir).select("value")
     base, sent = append_segment(values.select(F.lit(None).cast("binary").alias("key"), "value"), topic)
+    log.warning("sent %d messages", sent)
     return read_topic(spark, topic).where(F.col("offset") >= base).select("key", "value")
 
 

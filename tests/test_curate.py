@@ -71,3 +71,11 @@ def test_shuffle_join_path_gives_the_same_means(spark):
     small = attach_group_mean(enc, ["city"], "avg_rating", "m")
     large = attach_group_mean(enc, ["city"], "avg_rating", "m", max_broadcast_groups=1)
     assert normalise(small.collect()) == normalise(large.collect())
+
+
+def test_number_ends_with_its_last_digit(spark):
+    from ratelake.functions.numbers import parse_number
+
+    texts = ["4.5", " 4.5 ", "4.5\n", "\n4.5", "4.5\r\n", "1,204", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parse_number(F.col("t"))).collect()] == [4.5, 4.5] + [None] * 6

@@ -143,3 +143,67 @@ def test_lake_keeps_country_text_exactly(spark):
     assert [r.row_id for r in lake_io.scan_lake_country(spark, root, "italy").collect()] == [1]
     lake_io.write_lake(df, root)
     assert lake_io.scan_lake(spark, root).count() == len(names)
+
+
+def curated_row(spark, row_id, batch_id, country):
+    from ratelake.schemas import LAKE_SCHEMA
+
+    row = (row_id, batch_id, "r", country, None, 1.0, 2.0, 4.0, 4.0, 0.0, 1, 1, 1, 0, 1)
+    return spark.createDataFrame([row], LAKE_SCHEMA)
+
+
+def test_retry_replaces_the_whole_batch(spark):
+    from ratelake.session import new_run_dir
+
+    root = new_run_dir(spark, "retry")
+    lake_io.write_lake(curated_row(spark, 1, 0, "Italy"), f"{root}/lake", 0)
+    lake_io.write_lake(curated_row(spark, 2, 7, "Italy"), f"{root}/lake", 7)
+    lake_io.write_lake(curated_row(spark, 2, 7, "Spain"), f"{root}/lake", 7)
+    lake = lake_io.scan_lake(spark, f"{root}/lake").collect()
+    assert sorted((r.row_id, r.batch_id, r.country) for r in lake) == [(1, 0, "Italy"), (2, 7, "Spain")]
+
+    rejected = I.source_tables(spark, data_dir("sf0.001"))[0].limit(2)
+    lake_io.write_dead_letters(rejected, f"{root}/dead", 0)
+    lake_io.write_dead_letters(rejected, f"{root}/dead", 7)
+    lake_io.write_dead_letters(rejected.where(F.lit(False)), f"{root}/dead", 7)
+    assert [r.batch_id for r in lake_io.scan_dead_letters(spark, f"{root}/dead").collect()] == [0, 0]
+
+
+def test_backfill_after_the_log_grew_holds_each_row_once(spark):
+    import datetime as dt
+
+    from ratelake.operators.quality import dlq_rejected, dlq_valid
+    from ratelake.session import new_run_dir
+
+    rows, _ = I.source_tables(spark, data_dir("sf0.001"))
+    root = new_run_dir(spark, "backfill-again")
+    log, paths = I.CommitLog(spark, f"{root}/log"), I.EtlPaths.under(root)
+    ids = sorted(r.row_id for r in rows.select("row_id").collect())
+    cut = ids[len(ids) // 2]
+    for batches in ({0}, {0, cut}):
+        I.backfill_lake(rows, log, paths)
+        for stored, source in (
+            (lake_io.scan_lake(spark, paths.lake), dlq_valid(rows)),
+            (lake_io.scan_dead_letters(spark, paths.dead_letters), dlq_rejected(rows)),
+        ):
+            got = [r.row_id for r in stored.select("row_id").collect()]
+            assert sorted(got) == sorted(r.row_id for r in source.select("row_id").collect())
+        assert {r.batch_id for r in lake_io.scan_lake(spark, paths.lake).collect()} == batches
+        log.append("committed", 0, cut, dt.datetime(2026, 1, 1))
+
+
+def test_publish_sends_all_rows_unless_capped_and_reports_the_rest(spark, caplog):
+    from ratelake.session import new_run_dir
+    from ratelake.sources.topic import FolderTopic
+
+    rows, _ = I.source_tables(spark, data_dir("sf0.01"))
+    root = new_run_dir(spark, "publish-all")
+    all_rows = I.IncrementalEtl(rows, I.CommitLog(spark, f"{root}/log"), I.EtlPaths.under(root),
+                                FolderTopic(f"{root}/topic")).run()
+    n = all_rows.batch_rows.count()
+    assert n > I.PUBLISH_CAP and (all_rows.published.sent, all_rows.published.left_out) == (n, 0)
+    capped = I.IncrementalEtl(rows, I.CommitLog(spark, None), I.EtlPaths.under(root),
+                              FolderTopic(f"{root}/capped"), publish_cap=3)
+    _, report = capped.publish_batch(all_rows.batch_rows)
+    assert (report.sent, report.left_out) == (3, n - 3)
+    assert f"left out {n - 3} rows" in caplog.text

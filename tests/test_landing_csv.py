@@ -29,12 +29,12 @@ def tokenize(text: str) -> list[list]:
                     in_q = False
             else:
                 buf.append(c)
-        elif c == '"':
+        elif c == '"' and not buf and not quoted:
             in_q, quoted, touched = True, True, True
         elif c == ",":
             fields.append("".join(buf) if (buf or quoted) else None)
             buf, quoted, touched = [], False, True
-        elif c in "\r\n":
+        elif c == "\n" or text[i : i + 2] == "\r\n":
             if touched or buf or fields:
                 fields.append("".join(buf) if (buf or quoted) else None)
                 records.append(fields)
@@ -119,3 +119,12 @@ def test_folder_reader_matches_text_parser(spark, tmp_path):
     fix = want.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c in blank else F.col(c)
                         for c in CSV_EXPORT_COLUMNS])
     assert normalise(got.collect()) == normalise(fix.collect())
+
+
+def test_inner_quotes_and_lone_carriage_returns_are_text(spark):
+    # Made-up export: quotes inside unquoted cells and a carriage return without a line feed.
+    names = ['Joe 12" Pizza', 'The "Old" Inn', "Two\rLines", "Last"]
+    text = "restaurant_name,country\n" + "".join(f"{n},Spain\r\n" for n in names)
+    df = spark.createDataFrame([("a.csv", text)], "file_path string, content string")
+    rows = parse_csv_exports(df).orderBy("record_no").collect()
+    assert [(r.restaurant_name, r.country) for r in rows] == [(n, "Spain") for n in names]
