@@ -6,15 +6,17 @@ documents are then taken whole, once more or once less than its ratio of target
 to size, so that the words taken come within one short document of the target.
 
 Every source also has a schedule: its weight over training time, a straight line.
-The integral of the schedule is the source's cumulative word demand. Each copy of
-a document stands at some quantile of its source's words, and the moment at which
-the demand reaches that quantile is the copy's training position. Sorting by
-position gives the training order. A rerun gives the same mix.
+The integral of the schedule is the source's cumulative word demand. A source's
+taken words stand in a row: its documents in a shuffled order, once for each time
+that all are taken, then those taken once more. The moment at which the demand
+reaches the middle of a copy is its training position. Sorting by position gives
+the training order. A rerun gives the same mix.
 
 Sizes are counts of words (runs of anything but ASCII white space). A null text
 has size 0, a null source is a source of its own, equal rows are taken
-separately. No step holds a source in one task: only tables of distinct sources
-and of distinct document sizes per source are gathered.
+separately. No step holds a source in one task: only tables of distinct sources,
+of distinct document sizes per source and of word sums per part of a source's order
+are gathered.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
 SLICES = 64  # parts of a group of equally long documents of one source
+RANGE_BITS = 12  # a source's order is summed in 2^12 parts, then within each
 # Weight at the start and end of training relative to the mean, by the same order as WEIGHTS.
 SCHEDULES = ((0.5, 1.5), (1.0, 1.0), (1.5, 0.5))
 
@@ -99,8 +102,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     docs = docs.drop("source_size", "target", "copies", "taken", "positions")
     # A key that is never null lets one shuffle serve the ranking and the join.
     key = F.when(F.col("source").isNotNull(), F.concat(F.lit("="), "source")).otherwise("")
-    docs = docs.withColumns({"_key": key, "_place": F.xxhash64("doc_id", F.lit("order"))})
-    docs = docs.withColumn("_slice", F.pmod(F.col("_place"), F.lit(SLICES)))
+    # Which documents are taken once more must not depend on their place in the order.
+    place, pick = (F.xxhash64("doc_id", F.lit(use)) for use in ("order", "extra"))
+    docs = docs.withColumns({"_key": key, "_place": place, "_pick": pick})
+    docs = docs.withColumn("_slice", F.pmod("_pick", F.lit(SLICES)))
     sizes = docs.groupBy("_key", "source", "size", "_slice").agg(F.count("*").alias("docs"))
     targets = source_targets(sizes).withColumn(
         "ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -116,35 +121,75 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
     plan = sizes.drop("source").join(targets, "_key")
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in plan.drop("docs", "part").schema]
-    plan = plan.groupBy("_key").applyInPandas(extra_copies, ", ".join([*fields, "extra long"]))
+    plan = checkpointed(
+        plan.groupBy("_key").applyInPandas(extra_copies, ", ".join([*fields, "extra long"]))
+    )
 
-    rank = F.row_number().over(Window.partitionBy("_key", "size", "_slice").orderBy("_place", "doc_id"))
-    ranked = docs.withColumn("_rank", rank).join(plan, ["_key", "size", "_slice"])
-    copies = F.col("epochs") + (F.col("_rank") <= F.col("extra")).cast("int")
+    rank = F.row_number().over(Window.partitionBy("_key", "size", "_slice").orderBy("_pick", "doc_id"))
+    chosen = (
+        docs.withColumn("_rank", rank)
+        .join(plan, ["_key", "size", "_slice"])
+        .withColumn("_more", (F.col("_rank") <= F.col("extra")).cast("int"))
+        .withColumn("copies", F.col("epochs") + F.col("_more"))
+    )
     return (
-        ranked.withColumn("copies", copies)
+        with_words_before(chosen)
         .withColumn("taken", (F.col("copies") * F.col("size")).cast("long"))
         .withColumn("positions", training_positions())
-        .select(*[c for c in docs.columns if c not in ("_key", "_place", "_slice")],
+        .select(*[c for c in docs.columns if c not in ("_key", "_place", "_pick", "_slice")],
                 "source_size", "target", "copies", "taken", "positions")
     )
 
 
+def with_words_before(chosen: DataFrame) -> DataFrame:
+    """Add the words that precede each document in its source's order.
+
+    `_before` counts all documents, `_more_before` those taken once more, and
+    `_more_words` is the source's number of the latter. Sums per part of the order
+    come first, so that a task only adds up the documents of one part.
+    """
+    more = F.col("size") * F.col("_more")
+    chosen = chosen.withColumn("_range", F.shiftright("_place", 64 - RANGE_BITS))
+    sums = chosen.groupBy("_key", "_range").agg(F.sum("size").alias("all"), F.sum(more).alias("more"))
+    source = Window.partitionBy("_key")
+    earlier = source.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(
+        "_key",
+        "_range",
+        F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("_start"),
+        F.coalesce(F.sum("more").over(earlier), F.lit(0)).alias("_more_start"),
+        F.sum("more").over(source).alias("_more_words"),
+    )
+    within = (
+        Window.partitionBy("_key", "_range")
+        .orderBy("_place", "doc_id", "size", "_more")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        chosen.withColumns({"_through": F.sum("size").over(within), "_more_through": F.sum(more).over(within)})
+        .join(starts, ["_key", "_range"])
+        .withColumn("_before", F.col("_start") + F.col("_through") - F.col("size"))
+        .withColumn("_more_before", F.col("_more_start") + F.col("_more_through") - more)
+    )
+
+
 def training_positions() -> Column:
-    """When the source's demand reaches each copy of the document.
+    """When the source's demand reaches the middle of each copy of the document.
 
     A source whose weight runs from a to b asks for a t + (b - a) t^2 / 2 of its
     words by time t; this solves for t.
     """
     a, b = F.col("start_rate"), F.col("end_rate")
-    place = F.col("_place") / F.lit(2.0**64) + 0.5
     moment = lambda q: 2 * q / (a + F.sqrt(a * a + 2 * (b - a) * q))
+    words = F.col("epochs") * F.col("source_size") + F.col("_more_words")
+
+    def position(copy: Column) -> Column:
+        before = F.when(copy < F.col("epochs"), F.col("_before")).otherwise(F.col("_more_before"))
+        middle = copy * F.col("source_size") + before + F.col("size") / 2
+        return moment(F.coalesce(F.try_divide(middle, words), F.lit(0.0)) * (a + b) / 2)
+
     return F.when(
-        F.col("copies") > 0,
-        F.transform(
-            F.sequence(F.lit(0), F.col("copies") - 1),
-            lambda copy: moment((copy + place) / F.col("copies") * (a + b) / 2),
-        ),
+        F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), position)
     ).otherwise(F.array().cast("array<double>"))
 
 

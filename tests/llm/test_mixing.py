@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_rows import ODD_TEXTS, documents, prose
 from ratelake.llm.mixing import in_training_order, mix_sources, with_sizes
@@ -70,3 +71,30 @@ def test_repeated_rows_and_empty_table(spark):
     twice = with_sizes(docs.union(docs))
     assert mix_sources(twice).agg({"taken": "sum"}).first()[0] == 10
     assert mix_sources(twice.limit(0)).count() == 0
+
+
+def test_partly_taken_source_lasts_for_the_whole_training(spark):
+    # By name, "b" has a steady schedule; half of its equally long documents are taken.
+    rows = spark.range(60_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") < 20_000, "a").otherwise("b").alias("source"),
+        F.when(F.col("id") < 20_000, 15).otherwise(10).cast("long").alias("size"),
+    )
+    taken = in_training_order(mix_sources(rows)).where("source = 'b'")
+    tenths = taken.groupBy(F.floor(F.col("position") * 10).alias("tenth")).sum("size").collect()
+    words = {r["tenth"]: r[1] for r in tenths}
+    assert 0 < sum(words.values()) < 0.6 * 400_000
+    for tenth in range(10):
+        assert words[tenth] == pytest.approx(sum(words.values()) / 10, rel=0.01)
+
+
+def test_long_document_moves_those_after_it(spark):
+    rows = [(i, "a", 5000 if i == 7 else 10) for i in range(501)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    (long, *_), others = (
+        [r["positions"][0] for r in mixed.where(which).collect()] for which in ("doc_id = 7", "doc_id <> 7")
+    )
+    # Its words are half of all; demand starts at half the mean rate and ends at 1.5 times.
+    demand = lambda t: 0.5 * t + t * t / 2
+    start, end = demand(long) - 0.25, demand(long) + 0.25
+    assert not [t for t in others if start < demand(t) < end]
