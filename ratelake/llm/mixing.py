@@ -81,7 +81,7 @@ def extra_copies(sizes: pd.DataFrame) -> pd.DataFrame:
     the words so far closest to the wanted part, so the last error is at most half
     of the smallest document.
     """
-    sizes = sizes.sort_values(["size", "_slice"], ascending=False)
+    sizes = sizes.sort_values("size", ascending=False)
     owed, extra = 0.0, []
     for size, docs, part in zip(sizes["size"], sizes["docs"], sizes["part"]):
         owed += part * size * docs
@@ -106,7 +106,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     place, pick = (F.xxhash64("doc_id", F.lit(use)) for use in ("order", "extra"))
     docs = docs.withColumns({"_key": key, "_place": place, "_pick": pick})
     docs = docs.withColumn("_slice", F.pmod("_pick", F.lit(SLICES)))
-    sizes = docs.groupBy("_key", "source", "size", "_slice").agg(F.count("*").alias("docs"))
+    slices = docs.groupBy("_key", "source", "size", "_slice").agg(F.count("*").alias("docs"))
+    sizes = slices.groupBy("_key", "source", "size").agg(F.sum("docs").alias("docs"))
     targets = source_targets(sizes).withColumn(
         "ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     )
@@ -121,8 +122,16 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
     plan = sizes.drop("source").join(targets, "_key")
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in plan.drop("docs", "part").schema]
+    plan = plan.groupBy("_key").applyInPandas(extra_copies, ", ".join([*fields, "extra long"]))
+    # The first slices of a size are taken once more as a whole, one in part, the others not.
+    earlier = Window.partitionBy("_key", "size").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("extra") - F.coalesce("_earlier", F.lit(0))
     plan = checkpointed(
-        plan.groupBy("_key").applyInPandas(extra_copies, ", ".join([*fields, "extra long"]))
+        slices.drop("source")
+        .withColumn("_earlier", F.sum("docs").over(earlier))
+        .join(plan, ["_key", "size"])
+        .withColumn("extra", F.greatest(F.lit(0), F.least("docs", left)))
+        .drop("docs", "_earlier")
     )
 
     rank = F.row_number().over(Window.partitionBy("_key", "size", "_slice").orderBy("_pick", "doc_id"))

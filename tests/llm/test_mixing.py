@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_rows import ODD_TEXTS, documents, prose
+from ratelake.llm import mixing
 from ratelake.llm.mixing import in_training_order, mix_sources, with_sizes
 
 
@@ -98,3 +99,17 @@ def test_long_document_moves_those_after_it(spark):
     demand = lambda t: 0.5 * t + t * t / 2
     start, end = demand(long) - 0.25, demand(long) + 0.25
     assert not [t for t in others if start < demand(t) < end]
+
+
+def test_extra_copies_are_planned_with_one_row_per_size(spark, monkeypatch):
+    plan = mixing.extra_copies
+
+    def one_row_per_size(sizes):
+        assert sizes["size"].is_unique
+        return plan(sizes)
+
+    monkeypatch.setattr(mixing, "extra_copies", one_row_per_size)
+    rows = [(i, "ab"[i % 2], 10 + i % 3) for i in range(600)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    for r in mixed.groupBy("source").agg(F.sum("taken"), F.first("target")).collect():
+        assert abs(r[1] - r[2]) <= 5
