@@ -1,17 +1,17 @@
 """Licence notices in documents: phrase places and an exact set-similarity join.
 
 Two ways to label a document. Fixed phrases are searched word by word. Beyond
-them, every line is compared as a set of words with a table of notice templates:
-a line carries a template's label if it contains at least `CONTAINMENT` of the
-template's distinct words. The join is exact and avoids comparing all lines with
-all templates:
+them, runs of words are compared as sets with a table of notice templates: a text
+carries a template's label if some run of the template's length and `OTHER_WORDS`
+more contains at least `CONTAINMENT` of the template's distinct words. Line breaks
+don't matter, as notices are wrapped at any width. The join is exact and avoids
+comparing all runs with all templates:
 
 - template words are ordered by how many texts of the corpus hold them, rarest
-  first, and a line can only reach the threshold if it holds one of the first
+  first, and a run can only reach the threshold if it holds one of the first
   `n - ceil(CONTAINMENT * n) + 1` of them (prefix filter);
-- a line with fewer distinct words than the needed overlap is out (length filter);
-- with the first shared prefix word at place p, at most `n - p` words can be
-  shared (positional filter).
+- all runs around such a word are out if the words around it are too few even
+  together.
 
 Words are runs of ASCII letters, digits and any non-ASCII characters; A-Z counts
 as a-z. Null texts count as empty. Repeated rows each get their own result.
@@ -40,8 +40,9 @@ PHRASES = {
 }
 
 CONTAINMENT = 0.9
+OTHER_WORDS = 12  # room for years and names within a notice
 
-# Usual one-line notices by label.
+# Usual notices by label.
 TEMPLATES = [
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -102,15 +103,30 @@ def with_phrase_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def line_word_sets(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per line that has words: the columns of `keep` and the line's distinct words."""
-    line = F.explode(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), "\n"))
-    words = F.array_distinct(F.array_remove(F.split("line", BREAK), ""))
-    return docs.select(*keep, line.alias("line")).select(*keep, words.alias("words"))
+def surroundings(docs: DataFrame, keep: list[str], rare_words: list[str], reach: int) -> DataFrame:
+    """One row per rare word in a text: the columns of `keep`, the word and those around it.
+
+    `words` holds up to `reach` words on either side, `place` is the rare word's place there.
+    """
+    words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), BREAK), "")
+
+    def around(every: Column) -> Column:
+        def of_word(word: Column, at: Column) -> Column:
+            first = F.greatest(at - reach, F.lit(0))
+            near = F.slice(every, first + 1, at - first + reach + 1)
+            found = F.struct(word.alias("word"), (at - first).alias("place"), near.alias("words"))
+            return F.when(word.isin(rare_words), found)
+
+        return F.array_compact(F.transform(every, of_word))
+
+    # As a lambda's argument the text is split once, not once per word.
+    return docs.select(*keep, F.explode(F.flatten(F.transform(F.array(words), around))).alias("near")).select(
+        *keep, "near.*"
+    )
 
 
 def template_prefixes(docs: DataFrame, templates: list[tuple[str, str]]) -> list[tuple]:
-    """Rows (template, label, words, need, at, word): each template's prefix words.
+    """Rows (label, words, need, length, word): each template's prefix words.
 
     Words are ordered by the number of texts that hold them, rarest first; any
     order gives the same matches, this one the fewest candidates. Only words of
@@ -124,36 +140,36 @@ def template_prefixes(docs: DataFrame, templates: list[tuple[str, str]]) -> list
     counted = docs.select(F.explode(held).alias("word")).groupBy("word").count()
     held_by = {r["word"]: r["count"] for r in counted.collect()}
     rows = []
-    for number, (label, notice) in enumerate(templates):
+    for label, notice in templates:
+        length = len(notice.split()) + OTHER_WORDS
         words = sorted(set(notice.split()), key=lambda w: (held_by.get(w, 0), w))
         need = math.ceil(CONTAINMENT * len(words) - 1e-9)
         prefix = words[: len(words) - need + 1]
-        rows += [(number, label, words, need, at, word) for at, word in enumerate(prefix)]
+        rows += [(label, words, need, length, word) for word in prefix]
     return rows
 
 
 def matching_templates(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
-    """(doc_id, text_hash, found, score): labels of the templates that a line contains."""
+    """(doc_id, text_hash, found, score): labels of the templates that a text contains."""
     spark = docs.sparkSession
     rows = template_prefixes(docs, templates)
     prefixes = spark.createDataFrame(
-        rows, "template int, label string, wanted array<string>, need int, at int, word string"
+        rows, "label string, wanted array<string>, need int, length int, word string"
     )
     key = ["doc_id", "text_hash"]
     rare_words = sorted({r[-1] for r in rows})
-    rare = F.array(*map(F.lit, rare_words))
-    holding = docs.where(holds(F.col("text"), rare_words, or_))
-    lines = line_word_sets(holding.withColumn("text_hash", F.xxhash64("text")), key)
-    seeds = lines.where(F.arrays_overlap("words", rare)).select(
-        *key, "words", F.explode(F.array_intersect("words", rare)).alias("word")
-    )
+    holding = docs.where(holds(F.col("text"), rare_words, or_)).withColumn("text_hash", F.xxhash64("text"))
+    reach = max(r[3] for r in rows) - 1
     # The template table is a parameter of this job, a few kilobytes.
-    candidates = seeds.join(F.broadcast(prefixes), "word").where(
-        (F.size("words") >= F.col("need")) & (F.size("wanted") - F.col("at") >= F.col("need"))
+    candidates = surroundings(holding, key, rare_words, reach).join(F.broadcast(prefixes), "word")
+    shared = lambda words: F.size(F.array_intersect("wanted", words))
+    starts = F.sequence(F.greatest(F.col("place") - F.col("length") + 1, F.lit(0)), "place")
+    best = F.array_max(
+        F.transform(starts, lambda start: shared(F.slice("words", start + 1, F.col("length"))))
     )
-    overlap = F.size(F.array_intersect("wanted", "words"))
     return (
-        candidates.withColumn("shared", overlap)
+        candidates.where(shared("words") >= F.col("need"))
+        .withColumn("shared", best)
         .where("shared >= need")
         .groupBy(*key)
         .agg(
