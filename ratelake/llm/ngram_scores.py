@@ -1,13 +1,17 @@
 """Log-probabilities of texts under n-gram counts of the corpus.
 
 Two scores. The base score is an exact unigram model with add-one smoothing. The
-other is a bigram model over word classes: each of the `CLASS_WORDS` most frequent
-words is a class, all others share one. Its bigram counts sit in a log-frequency
-Bloom filter: a pair seen c times is entered once for each level up to
-1 + floor(log2 c), and probing level after level until one is missing gives the
-count back, rounded. A chance hit can only raise it. The filter has a fixed size,
-enough for all pairs of classes, and goes to every worker; probabilities are
-smoothed towards the class frequencies.
+other is a bigram model over all words, smoothed towards the word frequencies. Its
+pair counts are kept in two ways:
+
+- Pairs of the `CLASS_WORDS` most frequent words sit in a log-frequency Bloom filter:
+  a pair seen c times is entered once for each level up to 1 + floor(log2 c), and
+  probing level after level until one is missing gives the count back, rounded. A
+  chance hit can only raise it. The filter has a fixed size, enough for all these
+  pairs, and goes to every worker.
+- All other pairs are dealt out by hash to shards, whose number grows with the
+  corpus. A shard counts its pairs and looks them up for all texts. None of them is
+  more frequent than its rarer word, so no shard is much larger than the others.
 
 Exact counts of any number of distinct words: those of the `FREQUENT` most
 frequent words travel with the tasks, the few other words of each text are joined
@@ -36,6 +40,8 @@ CLASS_WORDS = 4095
 FILTER_BITS = 27
 PROBES = 2
 SMOOTHING = 50.0
+SHARD_TOKENS = 1 << 22
+LEAST_SHARDS = 32
 DOCS_AT_ONCE = 512
 END = np.uint64(0)
 
@@ -98,11 +104,78 @@ def count_pairs(vocabulary) -> Callable:
         words = vocabulary.value
         end_class = int(words.find(np.array([END]))[1][0])
         for _, tokens, _ in in_groups(batches):
-            yield counted(class_pairs(words.find(tokens)[1], end_class), "pair")
+            classes = words.find(tokens)[1]
+            yield counted(class_pairs(classes, end_class)[~with_rare_word(classes, end_class)], "pair")
 
     return run
 
 
+def with_rare_word(classes: np.ndarray, end_class: int) -> np.ndarray:
+    """Whether each token or the one before has no class."""
+    return (classes == 0) | (np.concatenate([[end_class], classes[:-1]])[: classes.size] == 0)
+
+
+def rare_pairs(vocabulary, rest_share: float, tokens_seen: int, shards: int) -> Callable:
+    """The pairs with a word that has no class, packed by shard.
+
+    A row holds the keys of some texts, whether they are counted, and for each pair
+    its text's place in `keys`, 32 bits of its hash and what smoothing adds (log10).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.value
+        end_class = int(words.find(np.array([END]))[1][0])
+        for part, tokens, ends in in_groups(batches):
+            counts, classes = words.find(tokens)
+            rare = with_rare_word(classes, end_class)
+            before = np.concatenate([[END], tokens[:-1]]).astype(np.uint64)[: tokens.size]
+            mixed = (before * np.uint64(0x9E3779B97F4A7C15) + tokens)[rare]
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            mixed ^= mixed >> np.uint64(32)
+            text = np.repeat(np.arange(ends.size), np.diff(ends, prepend=-1))[rare]
+            share = np.where(counts < 0, rest_share, counts / max(tokens_seen, 1))[rare]
+            added = np.log10(SMOOTHING * share).astype(np.float16)
+            shard = ((mixed >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            keys, training = (part[c].to_numpy(zero_copy_only=False) for c in ("doc_key", "training"))
+            rows = []
+            for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if order.size else []:
+                texts, place = np.unique(text[own], return_inverse=True)
+                arrays = (
+                    keys[texts],
+                    training[texts].astype(np.uint8),
+                    place.astype(np.uint16),
+                    mixed[own].astype(np.uint32),
+                    added[own],
+                )
+                rows.append((int(shard[own[0]]), *(x.tobytes() for x in arrays)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[i] for x in rows], pa.binary() if i else pa.int64()) for i in range(6)],
+                ["shard", "keys", "training", "place", "pair", "added"],
+            )
+
+    return run
+
+
+def score_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per text: the sum of log10(count + smoothing) over its pairs in a shard, and their number."""
+    joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
+    keys, training = joined("keys", np.int64), joined("training", np.uint8)
+    texts = rows["training"].str.len().to_numpy()
+    first = np.repeat(np.cumsum(texts) - texts, rows["pair"].str.len().to_numpy() // 4)
+    text = first + joined("place", np.uint16)
+    found, pair = np.unique(joined("pair", np.uint32), return_inverse=True)
+    times = np.bincount(pair, training[text], found.size)
+    logs = np.log10(times[pair] + 10.0 ** joined("added", np.float16).astype(float))
+    return pd.DataFrame(
+        {
+            "doc_key": keys,
+            "rare_logs": np.bincount(text, logs, keys.size),
+            "n_found": np.bincount(text, minlength=keys.size),
+        }
+    )
+
+
 def filter_places(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
     """The filter's bits for a level of some pairs."""
     mixed = pairs * np.uint64(64) + np.uint64(level)
@@ -145,6 +218,7 @@ def score_texts(vocabulary, bitmap, class_counts: np.ndarray) -> Callable:
         share = class_counts / max(class_counts.sum(), 1)
         for part, tokens, ends in in_groups(batches):
             counts, classes = words.find(tokens)
+            rare = with_rare_word(classes, end_class)
             pairs, place = np.unique(class_pairs(classes, end_class), return_inverse=True)
             before, own = np.divmod(pairs.astype(np.int64), CLASS_WORDS + 1)
             seen = pair_counts(bitmap.value, pairs) + SMOOTHING * np.maximum(share[own], 1e-9)
@@ -152,21 +226,24 @@ def score_texts(vocabulary, bitmap, class_counts: np.ndarray) -> Callable:
             starts = np.concatenate([[0], ends[:-1] + 1])
             total = lambda values: np.add.reduceat(values, starts)
             joined = counts < 0
+            # Of the other pairs only the count of the word before is known here.
+            context = np.concatenate([words.find(np.array([END]))[0], counts[:-1]])[: counts.size]
+            context = np.where(context < 0, 0.0, -np.log10(np.maximum(context, 0) + SMOOTHING))
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"],
+                    part["doc_key"],
                     pa.array(ends - starts + 1),
                     pa.array(total((~joined).astype(np.int64))),
                     pa.array(total(np.log10(np.maximum(counts, 0) + 1))),
-                    pa.array(total(np.log10(chance)[place])),
-                    pa.array(total(np.where(classes == 0, np.log10(np.maximum(counts, 0) + 1), 0.0))),
-                    pa.array(total((classes == 0).astype(np.int64))),
+                    pa.array(total(np.where(rare, context, np.log10(chance)[place]))),
+                    pa.array(total(rare.astype(np.int64))),
                     pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(total(joined.astype(np.int32)))]), pa.int32()),
                         pa.array(tokens[joined].view(np.int64)),
                     ),
                 ],
-                ["doc_id", "n_tokens", "n_known", "logs", "pairs", "unclassed", "n_unclassed", "others"],
+                ["doc_id", "doc_key", "n_tokens", "n_known", "logs", "pairs", "n_rare", "others"],
             )
 
     return run
@@ -213,13 +290,33 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     bitmap = spark.sparkContext.broadcast(
         fill_bitmap(pairs.mapInPandas(entries, "bit long"), FILTER_BITS)
     )
+    keyed = docs.select(
+        "doc_id",
+        "text",
+        F.xxhash64("doc_id", "text").alias("doc_key"),
+        F.coalesce(is_training, F.lit(False)).alias("training"),
+    )
+    # Words that don't travel with the tasks, and unseen ones, share what is left evenly.
+    rest_share = (tokens - int(frequent.counts.sum()) + 1) / (distinct - frequent.tokens.size + 1) / max(tokens, 1)
+    shards = max(LEAST_SHARDS, tokens // SHARD_TOKENS)
+    rare = (
+        keyed.select("text", "doc_key", "training")
+        .mapInArrow(
+            rare_pairs(vocabulary, rest_share, tokens, shards),
+            "shard long, keys binary, training binary, place binary, pair binary, added binary",
+        )
+        .groupBy("shard")
+        .applyInPandas(score_shard, "doc_key long, rare_logs double, n_found long")
+        .groupBy("doc_key")
+        .agg(F.sum("rare_logs").alias("rare_logs"), F.sum("n_found").alias("n_found"))
+    )
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = checkpointed(
-        docs.select("doc_id", "text")
+        keyed.select("doc_id", "text", "doc_key")
         .mapInArrow(
             score_texts(vocabulary, bitmap, class_counts),
-            f"doc_id {id_type}, n_tokens long, n_known long, logs double, pairs double, "
-            "unclassed double, n_unclassed long, others array<long>",
+            f"doc_id {id_type}, doc_key long, n_tokens long, n_known long, logs double, pairs double, "
+            "n_rare long, others array<long>",
         )
         .withColumn("row", F.monotonically_increasing_id())
     )
@@ -227,11 +324,22 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         scored.select("row", F.explode("others").alias("token"))
         .join(counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("times") + 1)).alias("more_logs"))
+        .agg(
+            F.count("*").alias("more_known"),
+            F.sum(F.log10(F.col("times") + 1)).alias("more_logs"),
+            F.sum(F.log10(F.col("times") + SMOOTHING)).alias("more_context"),
+        )
+    )
+    filled = (
+        scored.withColumn("n_others", F.size("others"))
+        .drop("others")
+        .join(others, "row", "left")
+        .join(rare, "doc_key", "left")
+        .fillna(0, ["more_known", "more_logs", "more_context", "rare_logs"])
     )
-    filled = scored.drop("others").join(others, "row", "left").fillna(0, ["more_known", "more_logs"])
-    # A word without a class of its own has the chance of its class times its share in it.
-    classless = float(class_counts[0] + max(distinct - CLASS_WORDS, 0) + 1)
+    unseen = F.col("n_others") - F.col("more_known")
+    # Equal rows have one key, so their pairs were added up together.
+    rare_logs = F.col("rare_logs") * F.coalesce(F.try_divide("n_rare", "n_found"), F.lit(0.0))
     return filled.select(
         "doc_id",
         "n_tokens",
@@ -242,8 +350,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
             - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))
         ).alias("base_score"),
         (
-            F.col("pairs") + F.col("unclassed") + F.col("more_logs")
-            - F.col("n_unclassed") * F.log10(F.lit(classless))
+            F.col("pairs") + rare_logs - F.col("more_context") - unseen * F.log10(F.lit(SMOOTHING))
         ).alias("score"),
     )
 

@@ -40,6 +40,34 @@ def test_scores_against_plain_counts(spark, tmp_path, monkeypatch, frequent, cla
         assert sum(r["score"] for r in seen) > sum(r["base_score"] for r in seen)
 
 
+@pytest.mark.parametrize("frequent", [1 << 17, 60])
+def test_pairs_of_rare_words_are_counted(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ngram_scores, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_scores, "CLASS_WORDS", 0)
+    texts = [*ODD_TEXTS, *(prose(i, 20 + i) for i in range(60))]
+    docs = documents(spark, texts)
+    rows = ngram_scores.score_documents(docs.union(docs.where("doc_id = 12")), docs["doc_id"] % 5 > 0).collect()
+    words, pairs = Counter(), Counter()
+    for i in [*range(len(texts)), 12]:
+        if i % 5:
+            tokens = tokens_of(texts[i])
+            words.update(tokens)
+            pairs.update(zip(["\n", *tokens], tokens))
+    total = sum(words.values())
+    steps = Counter(int(math.log2(n) * 16) for n in words.values())
+    least = [s for s in steps if sum(n for t, n in steps.items() if t >= s) <= frequent]
+    known = {w: n for w, n in words.items() if least and int(math.log2(n) * 16) >= min(least)}
+    rest = (total - sum(known.values()) + 1) / (len(words) - len(known) + 1)
+    assert len(rows) == len(texts) + 1
+    for r in rows:
+        tokens = tokens_of(texts[r["doc_id"]])
+        want = sum(
+            math.log10((pairs[a, b] + 50 * known.get(b, rest) / total) / (words[a] + 50))
+            for a, b in zip(["\n", *tokens], tokens)
+        )
+        assert r["score"] == pytest.approx(want, rel=2e-3)
+
+
 def test_filter_gives_counts_back(spark):
     rows = [(i * 7919 % 16_000_000, 1 + i % 50) for i in range(2000)]
     pairs = spark.createDataFrame(rows, "pair long, times long")
