@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import insort
 from collections.abc import Iterator
 from functools import cache
@@ -44,15 +45,31 @@ SPLIT_PATTERN = (
 )
 
 
+# The split pattern looks ahead after white space and runs out of stack on very long runs.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
 @cache
-def tokenizer(ranks: bytes) -> tiktoken.Encoding:
+def tokenizer(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from the contents of a rank file."""
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}
+        "ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={}
     )
 
 
+def token_ids(ranks: bytes, text: str) -> list[int]:
+    """The text's tokens. Long runs of white space are encoded apart, as the pattern
+    would split them: all but the last character, which belongs to what follows."""
+    ids, done = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer(ranks).encode_ordinary(text[done : run.start()])
+        ids += tokenizer(ranks, r"\s+").encode_ordinary(text[run.start() : end])
+        done = end
+    return ids + tokenizer(ranks).encode_ordinary(text[done:])
+
+
 def narrow(most: int) -> str:
     """The little-endian type for numbers below `most`."""
     return "<u2" if most <= 1 << 16 else "<u4"
@@ -151,11 +168,10 @@ def pack_documents(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks.value).encode_ordinary
         pieces, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encode(text.as_py() or ""), id_type)
+                ids = np.array(token_ids(ranks.value, text.as_py() or ""), id_type)
                 for start in range(0, len(ids), sequence_length):
                     pieces.append((doc.as_py(), start, ids[start : start + sequence_length]))
                     held += len(pieces[-1][2])

@@ -51,3 +51,22 @@ def test_best_fit_equals_a_plain_search(seed):
 
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, ["x"]).limit(0), RANKS).count() == 0
+
+
+def test_long_blank_runs_give_the_same_tokens():
+    with open(RANKS, "rb") as file:
+        ranks = file.read()
+    whole = packing.tokenizer(ranks)
+    for run in (" " * 1500, " \n　" * 700, "\n" * 999 + " "):
+        for text in (run, "a" + run, run + "b", "a" + run + "b" + run + run + "'s"):
+            assert packing.token_ids(ranks, text) == whole.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("run", [" " * 3_000_000, " \n" * 2_000_000])
+def test_blank_runs_of_any_length(spark, run):
+    with open(RANKS, "rb") as file:
+        ranks = file.read()
+    text = "a" + run + "b"
+    assert packing.tokenizer(ranks).decode(packing.token_ids(ranks, text)) == text
+    rows = packing.pack_documents(documents(spark, [text]), RANKS, 1 << 16).collect()
+    assert sum(r["cu_seqlens"][-1] for r in rows) == len(packing.token_ids(ranks, text))
