@@ -66,15 +66,15 @@ def _field_sql(name: str, kind: str) -> str:
     return {"string": _TEXT, "double": _DOUBLE, "int": _INT}[kind].format(c=name)
 
 
-# Each record's body decoded with the curated field rules: only JSON objects
-# decode; a field keeps its value only when its JSON type fits the column.
-DECODED_MESSAGES_SQL = (
-    "WITH m AS (SELECT partition, \"offset\", "
-    "CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(value) END AS j "
-    "FROM topic_messages) SELECT partition, \"offset\", "
-    + ", ".join(
-        _field_sql(f.name, f.dataType.simpleString())
-        for f in CURATED_SCHEMA.fields
-    )
-    + " FROM m"
+def decoded_sql(columns: str, source: str) -> str:
+    """Bodies of `source` decoded with the curated field rules; `j` is the body if it is a
+    JSON object. A field keeps its value only when its JSON type fits the column."""
+    fields = ", ".join(_field_sql(f.name, f.dataType.simpleString()) for f in CURATED_SCHEMA.fields)
+    return f"""
+WITH m AS (
+  SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(value) END AS j FROM {source}
 )
+SELECT {columns}, {fields} FROM m"""
+
+
+DECODED_MESSAGES_SQL = decoded_sql('partition, "offset"', "topic_messages")

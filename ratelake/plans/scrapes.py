@@ -11,7 +11,7 @@ from ratelake.operators.quality import dlq_valid
 from ratelake.plans.curate import CURATE_LISTINGS_SQL, curate, sql_number
 from ratelake.schemas import CSV_EXPORT_COLUMNS, CURATED_COLUMNS
 from ratelake.session import checkpointed, new_run_dir, read_table
-from ratelake.sources.lake import read_parquet_or_empty
+from ratelake.sources.folders import complete_folders
 from ratelake.sources.landing_csv import parse_csv_exports
 
 
@@ -33,7 +33,7 @@ class CurrentListings:
     """A stored table with one line per listing: its latest valid scrape.
 
     Every update writes a version of its own under `root`, and readers take the
-    newest. The order in which lines are loaded doesn't matter, nor do repeats.
+    newest complete one. The order in which lines are loaded doesn't matter, nor do repeats.
     Older versions can be deleted once nobody reads them.
     """
 
@@ -42,10 +42,11 @@ class CurrentListings:
         self.root = root
 
     def newest(self) -> tuple[int, DataFrame]:
-        schema = StructType([*LINE_SCHEMA.fields, StructField("version", LongType())])
-        stored = read_parquet_or_empty(self.spark, schema, self.root)
-        version = stored.agg(F.max("version")).first()[0] or 0
-        return version, stored.where(F.col("version") == version).drop("version")
+        versions = complete_folders(self.spark, self.root, "version")
+        if not versions:
+            return 0, self.spark.createDataFrame([], LINE_SCHEMA)
+        version = max(versions)
+        return version, self.spark.read.schema(LINE_SCHEMA).parquet(versions[version])
 
     def update(self, lines: DataFrame) -> None:
         """Load new lines."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelake.plans.messages import DECODED_MESSAGES_SQL, topic_table
+from ratelake.plans.messages import DECODED_MESSAGES_SQL, decoded_sql, topic_table
 from ratelake.schemas import CURATED_SCHEMA, TOPIC_RECORD_SCHEMA
 from ratelake.session import new_run_dir
 from ratelake.sources.topic import subscribe
-from ratelake.streaming import consumer
+from ratelake.streaming import consumer, message_store
 
 
 def subscribed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,13 @@ def streamed_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.read_counts(spark, f"{root}/counts")
 
 
+def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store of distinct decodable messages once the stream has caught up."""
+    root = new_run_dir(spark, "message-store")
+    message_store.run_message_store(spark, topic_table(spark, data_dir), root)
+    return message_store.read_messages(spark, root)
+
+
 def stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three outputs from one stream definition; returns the final counts."""
     paths = consumer.ConsumerPaths.under(new_run_dir(spark, "consumer"))
@@ -88,6 +95,11 @@ NICHE_CSV_EXPORT_SQL = f"""
 SELECT {_CSV_TEXT} FROM ({DECODED_MESSAGES_SQL}) WHERE is_gluten_free = 1 AND avg_rating >= 4.5
 """
 
+STORED_MESSAGES_SQL = (
+    decoded_sql("partition", "(SELECT DISTINCT topic, partition, key, value FROM topic_messages)")
+    + " WHERE j IS NOT NULL"
+)
+
 STREAMED_COUNTRY_COUNTS_SQL = f"""
 SELECT country, count(*) AS count FROM ({DECODED_MESSAGES_SQL}) GROUP BY country
 """

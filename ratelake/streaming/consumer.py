@@ -19,17 +19,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ratelake.functions.json_codec import decode_records
 from ratelake.operators.filters import count_by_key, niche_filter
 from ratelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, TOPIC_RECORD_SCHEMA
+from ratelake.sources.folders import complete_folders
 from ratelake.sources.lake import read_parquet_or_empty
 from ratelake.sources.topic import FolderTopic, KafkaTopic, subscribe
 
 COUNT_SCHEMA = "country string, count bigint"
+KEPT_SNAPSHOTS = 3
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,20 @@ def start_audit(
     return start_raw_copy(decoded, path, checkpoint, trigger)
 
 
+def start_console(
+    decoded: DataFrame, checkpoint: str, trigger: Trigger = BOUNDED, rows: int = 20
+) -> StreamingQuery:
+    """Print the first records of every micro-batch, to watch a feed while it runs."""
+    writer = (
+        decoded.writeStream.outputMode("append")
+        .format("console")
+        .option("truncate", "false")
+        .option("numRows", str(rows))
+        .option("checkpointLocation", checkpoint)
+    )
+    return trigger.apply(writer).start()
+
+
 def niche_rows(decoded: DataFrame) -> DataFrame:
     """Gluten-free records rated 4.5 or more, the 13 curated columns only."""
     return niche_filter(decoded).select(*CURATED_COLUMNS)
@@ -119,12 +134,22 @@ def read_parquet_sink(spark: SparkSession, path: str, schema: StructType) -> Dat
 def start_country_counts(
     decoded: DataFrame, path: str, checkpoint: str, trigger: Trigger = BOUNDED
 ) -> StreamingQuery:
-    """Running count per country; every micro-batch writes the complete table
-    as a snapshot of its own under `path`, so readers always find the last one."""
+    """Running count per country; every micro-batch writes the complete table as a
+    snapshot of its own under `path`.
+
+    Readers take the last complete one. A run empties its own snapshots once
+    `KEPT_SNAPSHOTS` newer ones are complete, so that storage stays bounded and a
+    reader has that many micro-batches' time to finish.
+    """
     counts = count_by_key(decoded, "country")
+    written: list[int] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/snapshot={batch_id}")
+        written.append(batch_id)
+        if len(written) > KEPT_SNAPSHOTS:
+            nothing = batch.sparkSession.createDataFrame([], COUNT_SCHEMA)
+            nothing.write.mode("overwrite").parquet(f"{path}/snapshot={written.pop(0)}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -135,11 +160,11 @@ def start_country_counts(
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The latest count snapshot; empty when no micro-batch has run yet."""
-    schema = StructType.fromDDL(COUNT_SCHEMA + ", snapshot bigint")
-    snapshots = read_parquet_or_empty(spark, schema, path)
-    newest = snapshots.agg(F.max("snapshot")).first()[0]
-    return snapshots.where(F.col("snapshot") == F.lit(newest)).drop("snapshot")
+    """The latest complete count snapshot; empty when no micro-batch has run yet."""
+    snapshots = complete_folders(spark, path, "snapshot")
+    if not snapshots:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return spark.read.schema(COUNT_SCHEMA).parquet(snapshots[max(snapshots)])
 
 
 @dataclass(frozen=True)
