@@ -43,17 +43,22 @@ TEXT_FIELDS = [f.name for f in CURATED_SCHEMA.fields if isinstance(f.dataType, S
 
 # A text field's key followed by something other than a string or null: only
 # bodies that match need the exact type check below.
-NON_TEXT_VALUE = r'"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[^"\sn]'
+NON_TEXT = r'"(%s)"\s*:\s*[^"\sn]'
+NON_TEXT_VALUE = NON_TEXT % "|".join(TEXT_FIELDS)
 
 
 def _text_only(text: Column, name: str, value: Column) -> Column:
     """`value` when the body's field `name` is a JSON string (or absent, or null);
     null when it holds a number, boolean, object or array. The JSON reader would
     otherwise return such a value's text. The body is parsed as a VARIANT only
-    when the cheap pattern above flags it."""
+    when the cheap pattern above flags it. A body that repeats a name can't be parsed
+    so; there the field is null if any of its values may be no text."""
     parsed = F.try_parse_json(text)
     kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
-    exact = F.when(kind.isNull() | kind.isin("STRING", "VOID"), value)
+    is_text = F.when(parsed.isNull(), ~text.rlike(NON_TEXT % name)).otherwise(
+        kind.isNull() | kind.isin("STRING", "VOID")
+    )
+    exact = F.when(is_text, value)
     return F.when(text.rlike(NON_TEXT_VALUE), exact).otherwise(value)
 
 

@@ -18,9 +18,14 @@ def niche_filter(df: DataFrame, min_rating: float = NICHE_MIN_RATING) -> DataFra
     return df.where(F.coalesce(niche_condition(min_rating), F.lit(False)))
 
 
+def is_rated() -> Column:
+    """Whether a listing has a rating; an imputed one is 0."""
+    return F.coalesce(F.col("avg_rating") > 0, F.lit(False))
+
+
 def rated_filter(df: DataFrame) -> DataFrame:
-    """Drop unrated listings, whose imputed rating is 0."""
-    return df.where(F.col("avg_rating") > 0)
+    """Drop unrated listings."""
+    return df.where(is_rated())
 
 
 def count_by_key(df: DataFrame, key: str = "country") -> DataFrame:

@@ -42,6 +42,18 @@ def attach_group_mean(
     return join_group_table(df, group_means(df, keys, value, out), keys, max_broadcast_groups)
 
 
+def attach_mean_of_others(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add column `out`: the mean of `value` over all other rows sharing the row's keys.
+
+    From each group's sum and count, so the row's own value can be taken out again. A row
+    without others gets 0, as missing numbers do everywhere.
+    """
+    sums = df.groupBy(*keys).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    joined = join_group_table(df, sums, keys)
+    others = F.try_divide(F.col("_sum") - F.col(value), F.col("_n") - 1)
+    return joined.withColumn(out, F.coalesce(others, F.lit(0.0))).drop("_sum", "_n")
+
+
 def join_group_table(
     df: DataFrame,
     table: DataFrame,

@@ -19,7 +19,7 @@ from ratelake.functions.encoding import (
     strip_whitespace,
 )
 from ratelake.functions.numbers import parse_number, truncate_to_int
-from ratelake.operators.group_stats import attach_group_mean, group_means
+from ratelake.operators.group_stats import attach_group_mean, attach_mean_of_others, group_means
 from ratelake.operators.quality import dlq_rejected, dlq_valid
 from ratelake.schemas import CURATED_COLUMNS, FLAG_RULES
 from ratelake.session import read_table
@@ -67,21 +67,31 @@ def add_group_mean(
     keys: Sequence[str] = CITY_KEYS,
     mean_col: str = "city_avg_rating",
     diff_col: str = "rating_diff_city",
+    others_only: bool = False,
 ) -> DataFrame:
-    """Attach the group's mean rating and the row's difference from it."""
-    with_mean = attach_group_mean(encoded, keys, "avg_rating", mean_col)
+    """Attach the group's mean rating and the row's difference from it.
+
+    With `others_only` the mean leaves out the row's own rating, so that a model which
+    reads it doesn't see the rating that it has to predict.
+    """
+    attach = attach_mean_of_others if others_only else attach_group_mean
+    with_mean = attach(encoded, keys, "avg_rating", mean_col)
     return with_mean.withColumn(diff_col, F.col("avg_rating") - F.col(mean_col))
 
 
 def curate(
-    rows: DataFrame, keys: Sequence[str] = CITY_KEYS, carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str] = CITY_KEYS,
+    carry: Sequence[str] = (),
+    others_only: bool = False,
 ) -> DataFrame:
     """Raw rows of one increment to curated rows: row_id, `carry`, then the 13 columns.
 
     The group mean covers exactly the rows given, so callers pass one increment.
+    `others_only` leaves each row's own rating out of it.
     """
     valid = dlq_valid(rows)
-    curated = add_group_mean(encode_listing(valid, carry), keys)
+    curated = add_group_mean(encode_listing(valid, carry), keys, others_only=others_only)
     return curated.select("row_id", *carry, *CURATED_COLUMNS)
 
 

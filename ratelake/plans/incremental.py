@@ -214,14 +214,17 @@ class IncrementalEtl:
         return lake_io.scan_lake_batch(self.spark, self.paths.lake, plan.batch_id)
 
     # task 3
-    def publish_batch(self, batch_rows: DataFrame) -> tuple[DataFrame, PublishReport]:
+    def publish_batch(
+        self, batch_rows: DataFrame, batch_id: int | None = None
+    ) -> tuple[DataFrame, PublishReport]:
         """Publish the batch's first rows by row_id as JSON messages (none for an
-        empty batch)."""
+        empty batch). With `batch_id` they replace those of an earlier attempt."""
         capped, left_out, total = publish_limit(batch_rows, self.publish_cap)
         values = capped.select("row_id", json_encode(capped).alias("value"))
         if total == 0:
             return values, PublishReport(0, 0)
-        sent = publish(values, self.topic)
+        sent = publish(values, self.topic, batch_id)
+        log.warning("sent %d messages", sent)
         if left_out:
             log.warning("publish cap %s left out %d rows", self.publish_cap, left_out)
         return values, PublishReport(sent, left_out)
@@ -244,7 +247,7 @@ class IncrementalEtl:
             batch_rows = self.transform_and_partition(plan, staged)
             if on_stage:
                 on_stage("lake")
-            _, report = self.publish_batch(batch_rows)
+            _, report = self.publish_batch(batch_rows, plan.batch_id)
             if on_stage:
                 on_stage("publish")
         except Exception:
@@ -396,8 +399,7 @@ def publish_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     etl = new_etl(spark, data_dir, "publish")
     plan, staged = etl.extract_and_validate()
     batch = etl.transform_and_partition(plan, staged)
-    values, report = etl.publish_batch(batch)
-    log.warning("sent %d messages, cap left out %d", report.sent, report.left_out)
+    values, _ = etl.publish_batch(batch, plan.batch_id)
     return values
 
 

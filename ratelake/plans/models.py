@@ -8,7 +8,8 @@ metrics come from one aggregate over the scored rows; only model parameters and
 scalars reach the driver.
 
 The city mean among the features includes the row's own rating and is computed
-before the split, so test metrics are optimistic; the feature list is a parameter.
+before the split, so test metrics are optimistic. Rows curated with `others_only` leave
+it out; the feature list is a parameter too.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from ratelake.operators.filters import rated_filter
+from ratelake.operators.filters import is_rated, rated_filter
 from ratelake.operators.quality import dlq_valid
 from ratelake.plans.curate import CURATE_LISTINGS_SQL as _CURATED
 from ratelake.plans.curate import curate_listings, encode_listing, listing_rows
@@ -169,6 +170,24 @@ def _pairs(
     return spark.createDataFrame(list(zip(names, vals)), schema)
 
 
+def forecast_unrated(curated: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """The rating that each unrated listing can expect, by least squares on all rated ones.
+
+    Predictions are not clipped, and null if no listing is rated. The curated rows are
+    read twice, once for the fit and once for the forecast; only the fitted weights pass
+    from one to the other.
+    """
+    rated = _vectors(assemble_features(curated, features))
+    expected = F.lit(None).cast("double")
+    if not rated.isEmpty():
+        model = fit_linear(rated)
+        weighted = [F.lit(float(w)) * F.col(c) for c, w in zip(features, model.coefficients)]
+        expected = sum(weighted, F.lit(float(model.intercept)))
+    return curated.where(~is_rated()).select(
+        "row_id", "restaurant_name", "country", "city", expected.alias("predicted_rating")
+    )
+
+
 def forest_importance_pct(model: RandomForestRegressionModel) -> list[float]:
     """Importances as percentages (each tree normalised to 1, averaged, x 100)."""
     return [100.0 * float(v) for v in model.featureImportances.toArray()]
@@ -228,6 +247,11 @@ def _importances(model) -> list[float] | None:
     return None if model is None else forest_importance_pct(model)
 
 
+def unrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected rating of every curated listing that has none."""
+    return forecast_unrated(curate_listings(spark, data_dir))
+
+
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """n_train, intercept and the six coefficients of least squares on the train rows."""
     prep = _prepared(spark, data_dir)

@@ -25,6 +25,7 @@ from ratelake.schemas import (
     RAW_COLUMNS,
     RAW_SCHEMA,
 )
+from ratelake.sources.folders import folder_exists
 
 # Folder value standing for an empty country text: Spark would otherwise write ""
 # as the default partition and read it back as null. The character is escaped in
@@ -102,9 +103,13 @@ def write_dead_letters(
 ) -> None:
     """Store a batch's rejected raw rows, replacing those of an earlier attempt, also by none.
 
-    `carry` names further columns to keep with them.
+    Without rejects and without an earlier attempt nothing is written. `carry` names
+    further columns to keep with them.
     """
-    rejected.select(*RAW_COLUMNS, *carry).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    folder = f"{root}/batch_id={batch_id}"
+    if rejected.isEmpty() and not folder_exists(rejected.sparkSession, folder):
+        return
+    rejected.select(*RAW_COLUMNS, *carry).write.mode("overwrite").parquet(folder)
 
 
 def write_dead_letter_rows(rows: DataFrame, root: str) -> None:

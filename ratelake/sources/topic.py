@@ -8,16 +8,18 @@ Every transport carries the columns a message-topic source hands a stream reader
   stream source from the earliest offsets. It needs the
   `spark-sql-kafka-0-10` package on the classpath.
 - `FolderTopic` keeps the same records as Parquet segment files in a folder on
-  shared storage; publishing appends a segment atomically and subscribing is a
-  file stream source, which replays from the first segment (the earliest offset)
-  and records what it has read in the query's checkpoint.
+  shared storage; publishing adds a segment, subscribing is a file stream source,
+  which replays from the first segment (the earliest offset) and records what it has
+  read in the query's checkpoint. Messages of a batch have a segment folder of their
+  own, so publishing the batch again replaces them and keeps their offsets. A stream
+  that has read the first attempt reads the second as well, as with any redelivery.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.schemas import CURATED_TOPIC, TOPIC_RECORD_SCHEMA
@@ -57,17 +59,20 @@ def read_topic(spark: SparkSession, topic: FolderTopic | KafkaTopic) -> DataFram
             .options(**topic.options)
         )
         return reader.load().select(*TOPIC_COLUMNS)
-    reader = spark.read.schema(TOPIC_RECORD_SCHEMA)
-    if topic.glob:
-        reader = reader.option("pathGlobFilter", topic.glob)
     try:
-        return reader.parquet(topic.path).select(*TOPIC_COLUMNS)
+        segments = spark.read.schema(TOPIC_RECORD_SCHEMA).options(**_segment_files(topic)).parquet(topic.path)
+        return segments.select(*TOPIC_COLUMNS)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], TOPIC_RECORD_SCHEMA)
         raise
 
 
+def _segment_files(topic: FolderTopic) -> dict[str, str]:
+    """Reader options that find a topic's files: those of the glob, or all below its folder."""
+    return {"pathGlobFilter": topic.glob} if topic.glob else {"recursiveFileLookup": "true"}
+
+
 def subscribe(
     spark: SparkSession,
     topic: FolderTopic | KafkaTopic,
@@ -89,17 +94,17 @@ def subscribe(
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load().select(*TOPIC_COLUMNS)
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if topic.glob:
-        reader = reader.option("pathGlobFilter", topic.glob)
+    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**_segment_files(topic))
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     return reader.parquet(topic.path).select(*TOPIC_COLUMNS)
 
 
-def publish(values: DataFrame, topic: FolderTopic | KafkaTopic) -> int:
+def publish(values: DataFrame, topic: FolderTopic | KafkaTopic, batch_id: int | None = None) -> int:
     """Send each row's `value` (and `key`, if present) as one message.
 
+    In a folder topic the messages replace those that `batch_id` sent before. Kafka
+    keeps what it has, so there a repeated publish delivers again.
     Returns the number of messages written. For Kafka the producer waits for every
     replica (`acks=all`); Spark fails the job when a delivery fails.
     """
@@ -118,18 +123,24 @@ def publish(values: DataFrame, topic: FolderTopic | KafkaTopic) -> int:
         )
         messages.unpersist()
         return sent
-    return append_segment(messages, topic)[1]
+    return append_segment(messages, topic, batch_id)[1]
 
 
-def append_segment(messages: DataFrame, topic: FolderTopic) -> tuple[int, int]:
-    """Append `messages` (key, value) to a folder topic as one segment.
+def append_segment(messages: DataFrame, topic: FolderTopic, batch_id: int | None = None) -> tuple[int, int]:
+    """Append `messages` (key, value) to a folder topic as one segment, or replace that of
+    `batch_id`.
 
-    Offsets continue after the topic's current last offset; each Spark partition
-    writes to one topic partition, so no shuffle is needed to number the records.
+    Offsets continue after the last offset of all other segments; each Spark partition
+    writes to one topic partition, so no shuffle is needed to number the records. They
+    are counted while they are written.
     Returns (first offset of the segment, number of records written).
     """
     spark = messages.sparkSession
-    last = read_topic(spark, topic).agg(F.max("offset")).first()[0]
+    segment = f"segment-{batch_id}"
+    others = read_topic(spark, topic)
+    if batch_id is not None:
+        others = others.where(~F.contains(F.input_file_name(), F.lit(f"/{segment}/")))
+    last = others.agg(F.max("offset")).first()[0]
     base = 0 if last is None else last + 1
     records = messages.select(
         "key",
@@ -140,6 +151,10 @@ def append_segment(messages: DataFrame, topic: FolderTopic) -> tuple[int, int]:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    records.write.mode("append").parquet(topic.path)
-    added = read_topic(spark, topic).where(F.col("offset") >= base).count()
-    return base, added
+    written = Observation()
+    counted = records.observe(written, F.count(F.lit(1)).alias("n"))
+    if batch_id is None:
+        counted.write.mode("append").parquet(topic.path)
+    else:
+        counted.write.mode("overwrite").parquet(f"{topic.path}/{segment}")
+    return base, written.get["n"]

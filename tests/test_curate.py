@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_dir
 from ratelake.plans import curate as C
 from ratelake.plans import listings as L
+from ratelake.plans.curate import add_group_mean
 
 CASES = [
     (C.curate_listings, C.CURATE_LISTINGS_SQL),
@@ -79,3 +80,11 @@ def test_number_ends_with_its_last_digit(spark):
     texts = ["4.5", " 4.5 ", "4.5\n", "\n4.5", "4.5\r\n", "1,204", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(parse_number(F.col("t"))).collect()] == [4.5, 4.5] + [None] * 6
+
+
+def test_city_mean_can_leave_out_the_own_rating(spark):
+    rows = [(1, "Rome", 4.0), (2, "Rome", 5.0), (3, "Rome", 0.0), (4, "Bari", 3.0), (5, None, 2.0), (6, None, 4.0)]
+    listings = spark.createDataFrame(rows, "row_id long, city string, avg_rating double")
+    got = add_group_mean(listings, ["city"], others_only=True).collect()
+    means = {r.row_id: (r.city_avg_rating, r.rating_diff_city) for r in got}
+    assert means == {1: (2.5, 1.5), 2: (2.0, 3.0), 3: (4.5, -4.5), 4: (0.0, 3.0), 5: (4.0, -2.0), 6: (2.0, 2.0)}

@@ -78,8 +78,9 @@ def test_two_increments_then_empty_then_failure_and_retry(spark):
     dead = lake_io.scan_dead_letters(spark, paths.dead_letters)
     assert dead.count() == dlq_rejected(rows).count()
     assert dead.select("row_id").distinct().count() == dead.count()
-    # The failed attempt published before crashing; delivery is at least once.
-    assert read_topic(spark, topic).count() == 300
+    # The failed attempt published before it crashed; the retry replaced its messages.
+    sent = read_topic(spark, topic)
+    assert sent.count() == sent.select("offset").distinct().count() == 200
 
 
 def test_rerun_after_commit_finds_nothing(spark):
@@ -207,3 +208,32 @@ def test_publish_sends_all_rows_unless_capped_and_reports_the_rest(spark, caplog
     _, report = capped.publish_batch(all_rows.batch_rows)
     assert (report.sent, report.left_out) == (3, n - 3)
     assert f"left out {n - 3} rows" in caplog.text
+
+
+def test_without_rejects_nothing_is_written(spark):
+    import os
+
+    from ratelake.operators.quality import dlq_rejected
+    from ratelake.session import new_run_dir
+
+    rows, _ = I.source_tables(spark, data_dir("sf0.001"))
+    rejected, store = dlq_rejected(rows), new_run_dir(spark, "no-rejects")
+    lake_io.write_dead_letters(rejected.where("row_id < 0"), store, 5)
+    assert not os.path.exists(store)
+    assert lake_io.scan_dead_letters(spark, store).count() == 0
+
+
+def test_publishing_a_batch_again_replaces_its_messages(spark):
+    from ratelake.session import new_run_dir
+    from ratelake.sources.topic import FolderTopic, publish
+
+    topic = FolderTopic(new_run_dir(spark, "topic"))
+    values = lambda *texts: spark.createDataFrame([(t,) for t in texts], "value string")
+    assert publish(values("a", "b"), topic) == 2
+    assert publish(values("c", "d", "e"), topic, batch_id=7) == 3
+    assert publish(values("c", "d"), topic, batch_id=7) == 2
+    assert publish(values("f"), topic, batch_id=77) == 1
+    assert publish(values("x").where("value is null"), topic, batch_id=8) == 0
+    sent = read_topic(spark, topic).collect()
+    assert sorted(bytes(r.value) for r in sent) == [b"a", b"b", b"c", b"d", b"f"]
+    assert len({(r.partition, r.offset) for r in sent}) == 5

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from support import data_dir, normalise
 from ratelake.schemas import CSV_EXPORT_COLUMNS, NUMERIC_TEXT_COLUMNS
-from ratelake.sources.landing_csv import landing_records, parse_csv_exports
+from ratelake.sources.landing_csv import landing_files, landing_records, parse_csv_exports, read_large_exports
 
 NUM = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
@@ -128,3 +129,32 @@ def test_inner_quotes_and_lone_carriage_returns_are_text(spark):
     df = spark.createDataFrame([("a.csv", text)], "file_path string, content string")
     rows = parse_csv_exports(df).orderBy("record_no").collect()
     assert [(r.restaurant_name, r.country) for r in rows] == [(n, "Spain") for n in names]
+
+
+@pytest.fixture
+def tiny_ranges(spark):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(n) for n in names]
+    for name, value in zip(names, ["40", "1"]):
+        spark.conf.set(name, value)
+    yield
+    for name, value in zip(names, before):
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_large_files_are_cut_into_ranges(spark, tmp_path, tiny_ranges, seed):
+    rng = random.Random(seed)
+    # Made-up cells: quoted commas, quotes and line breaks, and quotes that mean nothing.
+    cells = ["a", "", '""', '"b, ""c"""', '"\n"', '"\r\n\r\n, d\n"', 'e"f', '"g"h"i', '"""\n"', "é", '"""", j']
+    for n in range(6):
+        lines = [",".join(CSV_EXPORT_COLUMNS[: rng.randint(1, 13)])]
+        lines += [",".join(rng.choices(cells, k=rng.randint(1, 15))) for _ in range(rng.randint(0, 30))]
+        text = "".join(line + rng.choice(["\n", "\r\n", "\n\n", "\n\r\n"]) for line in lines)
+        (tmp_path / f"{n}.csv").write_bytes((rng.choice(["", "﻿"]) + text).encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    got = read_large_exports(spark, str(tmp_path))
+    want = parse_csv_exports(landing_files(spark, str(tmp_path)))
+    assert got.columns == want.columns
+    assert normalise(got.collect()) == normalise(want.collect())
+    assert spark.read.option("lineSep", "\n").text(str(tmp_path)).rdd.getNumPartitions() > 12

@@ -1,11 +1,10 @@
-import time
-
 import pytest
 
 from ratelake.plans.streams import STORED_MESSAGES_SQL, stored_messages
 from ratelake.schemas import TOPIC_RECORD_SCHEMA
 from ratelake.sources.topic import FolderTopic
 from ratelake.streaming import message_store
+from ratelake.streaming.consumer import decoded_stream, start_console
 from support import assert_same_rows, data_dir
 
 # Made-up messages: (key, value) with copies far apart and bodies that are no objects.
@@ -68,12 +67,12 @@ def test_unfinished_batches_are_not_read(spark, tmp_path):
     assert message_store.read_messages(spark, root).count() == len(GOOD)
 
 
-def test_the_feed_can_be_watched_on_the_console(spark, tmp_path, capfd):
+def test_the_feed_can_be_watched_on_the_console(spark, tmp_path):
     path, root = str(tmp_path / "topic"), str(tmp_path / "store")
-    add_segment(spark, path, [(None, b'{"restaurant_name":"Casa Prueba"}')], 0)
+    add_segment(spark, path, GOOD, 0)
+    feed = start_console(decoded_stream(spark, FolderTopic(path)), str(tmp_path / "checkpoint"))
+    feed.awaitTermination()
+    assert "ConsoleTable" in feed.lastProgress["sink"]["description"]
+    assert feed.lastProgress["numInputRows"] == len(GOOD)
     message_store.run_message_store(spark, FolderTopic(path), root, console=True)
-    shown, until = "", time.monotonic() + 20
-    while "Casa Prueba" not in shown and time.monotonic() < until:  # Spark's output arrives on its own
-        time.sleep(0.1)
-        shown += capfd.readouterr().out
-    assert "Casa Prueba" in shown
+    assert message_store.read_messages(spark, root).count() == len(GOOD)

@@ -8,6 +8,8 @@ import pytest
 
 from support import assert_same_rows, data_dir, duck
 from ratelake.plans import models as Mo
+from ratelake.plans.curate import CURATE_LISTINGS_SQL
+from ratelake.schemas import FEATURE_COLUMNS
 
 SCALE = "sf0.01"
 
@@ -69,3 +71,24 @@ def test_forest_acceptance(spark):
     assert imp["city_avg_rating"] + imp["is_claimed"] + imp["is_gluten_free"] > 50
     fit = Mo.forest_fit(spark, sf).first()
     assert fit.n_trees == 50 and fit.max_depth == 5 and fit.test_r2 > 0
+
+
+def test_unrated_listings_get_the_least_squares_forecast(spark):
+    sf = data_dir(SCALE)
+    curated = duck(sf).execute(CURATE_LISTINGS_SQL).df()
+    features = curated[FEATURE_COLUMNS].to_numpy(float)
+    X = np.column_stack([np.ones(len(curated)), features])
+    rated = curated["avg_rating"].to_numpy() > 0
+    weights = np.linalg.lstsq(X[rated], curated["avg_rating"].to_numpy()[rated], rcond=None)[0]
+    want = dict(zip(curated["row_id"][~rated], X[~rated] @ weights))
+    got = {r.row_id: r.predicted_rating for r in Mo.unrated_forecast(spark, sf).collect()}
+    assert got == pytest.approx(want, abs=1e-8)
+
+
+def test_forecast_without_any_rating_is_null(spark):
+    columns = {c: 1.0 for c in FEATURE_COLUMNS}
+    row = {"row_id": 1, "restaurant_name": "a", "country": "b", "city": "c", "avg_rating": 0.0}
+    curated = spark.createDataFrame([row | columns])
+    assert [r.predicted_rating for r in Mo.forecast_unrated(curated).collect()] == [None]
+    constant = spark.createDataFrame([row | columns, row | columns | {"row_id": 2, "avg_rating": 4.0}])
+    assert [r.predicted_rating for r in Mo.forecast_unrated(constant).collect()] == [pytest.approx(4.0)]
