@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators.group_stats import join_group_table
+from ratelake.operators.ranks import MAX_DISTINCT, exact_percentiles, has_few_values, value_ranks
 
 QUARTILE_LABELS = [("25%", 0.25), ("50%", 0.5), ("75%", 0.75)]
 
@@ -40,7 +41,8 @@ def describe_numeric(df: DataFrame, column: str) -> DataFrame:
 
     Quantile q is the sorted value at 0-based index floor((n - 1) q + 0.5). A first
     aggregate gives n; the second selects each index exactly with `percentile_disc`
-    at (index + 0.5) / n, which exact rank selection needs no sort of the column.
+    at (index + 0.5) / n, which exact rank selection needs no sort of the column. Columns
+    with more distinct values than a task can hold are ranked over all tasks instead.
     """
     x = F.col(column)
     first = df.agg(
@@ -50,19 +52,24 @@ def describe_numeric(df: DataFrame, column: str) -> DataFrame:
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
+        F.approx_count_distinct(x).alias("n_distinct"),
     )
     summary = first.first().asDict()
     n = summary["count"]
+    few = summary["n_distinct"] * 1.2 <= MAX_DISTINCT
     quantiles = []
     for label, q in QUARTILE_LABELS:
         if n:
             idx = math.floor((n - 1) * q + 0.5)
             p = (idx + 0.5) / n
-            expr = F.expr(f"percentile_disc({p!r}) WITHIN GROUP (ORDER BY `{column}`)")
+            if few:
+                expr = F.expr(f"percentile_disc({p!r}) WITHIN GROUP (ORDER BY `{column}`)")
+            else:
+                expr = F.max(F.when(F.lit(idx).between(F.col("first"), F.col("last")), x))
         else:
             expr = F.lit(None).cast("double")
         quantiles.append(expr.alias(label))
-    second = df.agg(*quantiles)
+    second = (df if few else value_ranks(df, column)).agg(*quantiles)
     order = ["count", "null_count", "mean", "std", "min", "25%", "50%", "75%", "max"]
     values = {
         s: F.lit(summary[s]).cast("double") if s in summary else F.col(f"`{s}`").cast("double")
@@ -150,14 +157,16 @@ def _all_present(cols: Sequence[str]):
 
 def _quartiles(rows: DataFrame, group: str, column: str) -> DataFrame:
     """Per group: n, q1, median, q3 (exact, linear interpolation) and the fences
-    1.5 IQR beyond the box. The aggregate keeps one count per distinct value of
-    the column within each group (partial buffers merge map-side), which is
-    small for ratings."""
+    1.5 IQR beyond the box. One aggregate is enough if a task can hold one count per
+    distinct value, as with ratings; else the values are ranked over all tasks."""
     x = F.col(column)
-    quart = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
+    shares = [0.25, 0.5, 0.75]
+    if has_few_values(rows, group, column):
+        quart = rows.groupBy(group).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile(x, F.array(*map(F.lit, shares))).alias("_q")
+        )
+    else:
+        quart = exact_percentiles(rows, column, shares, [group]).withColumnRenamed("values", "_q")
     q1, q3 = F.col("_q")[0], F.col("_q")[2]
     return quart.select(
         group,
