@@ -32,6 +32,10 @@ from ratelake.sources.folders import folder_exists
 # the folder name (%01) and cannot occur in a country name.
 EMPTY_TEXT_MARK = "\u0001"
 
+# Characters that Spark writes as % and two digits in folder names; the wildcards of
+# path patterns are among them.
+ESCAPED = {*map(chr, range(1, 32)), *"\"#%'*/:=?\\{[]^\u007f"}
+
 DEAD_LETTER_SCHEMA = StructType(list(RAW_SCHEMA.fields) + [StructField("batch_id", LongType())])
 DEAD_LETTER_COLUMNS = ["row_id", "batch_id"] + RAW_COLUMNS[1:]
 
@@ -84,8 +88,9 @@ def scan_lake(spark: SparkSession, root: str, folder: str | None = None) -> Data
 
 
 def scan_lake_country(spark: SparkSession, root: str, country: str) -> DataFrame:
-    """One country's lake rows; only that country's folders are read."""
-    return scan_lake(spark, root).where(F.col("country") == F.lit(country))
+    """One country's lake rows; only that country's folders are listed and read."""
+    folder = "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in country or EMPTY_TEXT_MARK)
+    return scan_lake(spark, root, f"{root}/batch_id=*/country={folder}")
 
 
 def scan_lake_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
