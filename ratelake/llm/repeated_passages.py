@@ -135,28 +135,48 @@ def common_words(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((one == other) & (one != 0), axis=1).sum(axis=1)
 
 
+def matches_of(frame: pd.DataFrame) -> tuple[pd.DataFrame, int]:
+    """Matches (context, key, before, after) of sorted contexts, and where the last run begins.
+
+    A run is a row of contexts of the same single document, which don't count for each
+    other: each context is compared with the nearest one before and after its run.
+    """
+    left, right = word_table(frame["left"]), word_table(frame["right"])
+    key, low, high, context = (frame[c].to_numpy() for c in ("key", "low", "high", "context"))
+    several = low != high
+    begins = np.ones(len(frame), bool)
+    begins[1:] = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | several[1:] | several[:-1]
+    starts = np.append(np.flatnonzero(begins), len(frame))
+    run, every = np.cumsum(begins) - 1, np.arange(len(frame))
+    found = []
+    for other in (starts[run] - 1, starts[run + 1]):
+        one = every[(other >= 0) & (other < len(frame))]
+        one = one[key[one] == key[other[one]]]
+        before = common_words(left[one], left[other[one]])
+        after = common_words(right[one], right[other[one]]) + KEY_WORDS
+        found.append((one, before, after))
+    # Several documents with the very same words around match in all of them.
+    alike = np.flatnonzero(several)
+    found.append((alike, (left[alike] != 0).sum(axis=1), (right[alike] != 0).sum(axis=1) + KEY_WORDS))
+    one, before, after = map(np.concatenate, zip(*found))
+    hit = before + after >= LEAST_WORDS
+    one, before, after = one[hit], before[hit], after[hit]
+    return pd.DataFrame({"context": context[one], "key": key[one], "before": before, "after": after}), starts[-2]
+
+
 def compare_neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches (context, key, before, after) of each context with its neighbours in sorted order."""
-    last = None
+    """Matches of each context with its neighbours in sorted order.
+
+    The last run of a frame and the context before it are looked at again with the next
+    frame. It is never longer than one document.
+    """
+    held = None
     for frame in frames:
-        frame = frame if last is None else pd.concat([last, frame])
-        last = frame.tail(1)
-        left, right = word_table(frame["left"]), word_table(frame["right"])
-        key, low, high, context = (frame[c].to_numpy() for c in ("key", "low", "high", "context"))
-        before, after = common_words(left[:-1], left[1:]), common_words(right[:-1], right[1:]) + KEY_WORDS
-        one_document = (low[:-1] == high[:-1]) & (low[1:] == high[1:]) & (low[:-1] == low[1:])
-        hit = (key[:-1] == key[1:]) & (before + after >= LEAST_WORDS) & ~one_document
-        # Several documents with the very same words around match in all of them.
-        alone_before, alone_after = (left != 0).sum(axis=1), (right != 0).sum(axis=1) + KEY_WORDS
-        shared = (low != high) & (alone_before + alone_after >= LEAST_WORDS)
-        yield pd.DataFrame(
-            {
-                "context": np.concatenate([context[:-1][hit], context[1:][hit], context[shared]]),
-                "key": np.concatenate([key[:-1][hit], key[1:][hit], key[shared]]),
-                "before": np.concatenate([before[hit], before[hit], alone_before[shared]]),
-                "after": np.concatenate([after[hit], after[hit], alone_after[shared]]),
-            }
-        )
+        if len(frame):
+            frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
+            matches, last_run = matches_of(frame)
+            held = frame.iloc[max(0, last_run - 1) :]
+            yield matches
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

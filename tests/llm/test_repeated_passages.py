@@ -50,3 +50,28 @@ def test_common_phrase_within_different_passages(spark):
         for r in repeated_passages(documents(spark, texts)).collect()
     }
     assert got == slow_passages(texts)
+
+
+def test_one_document_holds_the_passage_many_times(spark):
+    """Its own copies, in ever new surroundings, don't hide those of other documents."""
+    passage = prose(1, 60)
+    many = " ".join(f"{prose(10 + i, 40)} {passage}" for i in range(40))
+    texts = [many, f"{prose(100, 70)} {passage} {prose(101, 70)}", prose(102, 300)]
+    got = {
+        r["doc_id"]: [w for p in r["passages"] for w in range(p["first_word"], p["end_word"])]
+        for r in repeated_passages(documents(spark, texts)).collect()
+    }
+    assert got == slow_passages(texts)
+
+
+def test_runs_go_on_in_the_next_frame(spark):
+    passage = prose(1, 60)
+    many = " ".join(f"{prose(10 + i, 40)} {passage}" for i in range(40))
+    texts = [many, f"{prose(100, 70)} {passage} {prose(101, 70)}"]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        words = {r["doc_id"]: r["n_repeated"] for r in repeated_passages(documents(spark, texts)).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert words == {i: len(w) for i, w in slow_passages(texts).items()}
