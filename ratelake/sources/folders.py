@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -22,5 +24,13 @@ def complete_folders(spark: SparkSession, root: str, name: str) -> dict[int, str
     overwrite removes it first, so a reader never meets half a table.
     """
     marks = _found(spark, f"{root}/{name}=*/_SUCCESS")
-    folders = [mark.rsplit("/", 1)[0] for mark in marks]
+    return _by_number(mark.rsplit("/", 1)[0] for mark in marks)
+
+
+def partition_folders(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """The partition folders `<root>/<name>=<number>` of a complete folder, by number."""
+    return _by_number(_found(spark, f"{root}/{name}=*"))
+
+
+def _by_number(folders: Iterable[str]) -> dict[int, str]:
     return dict(sorted((int(folder.rsplit("=", 1)[1]), folder) for folder in folders))
