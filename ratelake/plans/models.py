@@ -25,7 +25,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -170,6 +170,12 @@ def _pairs(
     return spark.createDataFrame(list(zip(names, vals)), schema)
 
 
+def linear_prediction(model: LinearRegressionModel, features: Sequence[str] = FEATURE_COLUMNS) -> Column:
+    """The model's prediction as an expression over the feature columns, not clipped."""
+    weighted = [F.lit(float(w)) * F.col(c) for c, w in zip(features, model.coefficients)]
+    return sum(weighted, F.lit(float(model.intercept)))
+
+
 def forecast_unrated(curated: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """The rating that each unrated listing can expect, by least squares on all rated ones.
 
@@ -180,9 +186,7 @@ def forecast_unrated(curated: DataFrame, features: Sequence[str] = FEATURE_COLUM
     rated = _vectors(assemble_features(curated, features))
     expected = F.lit(None).cast("double")
     if not rated.isEmpty():
-        model = fit_linear(rated)
-        weighted = [F.lit(float(w)) * F.col(c) for c, w in zip(features, model.coefficients)]
-        expected = sum(weighted, F.lit(float(model.intercept)))
+        expected = linear_prediction(fit_linear(rated), features)
     return curated.where(~is_rated()).select(
         "row_id", "restaurant_name", "country", "city", expected.alias("predicted_rating")
     )
@@ -252,6 +256,14 @@ def unrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_unrated(curate_listings(spark, data_dir))
 
 
+def trained_linear_model(spark: SparkSession, data_dir: str) -> LinearRegressionModel | None:
+    """The least-squares model of the training rows, or None if there are none."""
+    prep = _prepared(spark, data_dir)
+    model = _fit(fit_linear, prep)
+    prep.release()
+    return model
+
+
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """n_train, intercept and the six coefficients of least squares on the train rows."""
     prep = _prepared(spark, data_dir)

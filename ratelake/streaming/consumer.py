@@ -134,37 +134,48 @@ def read_parquet_sink(spark: SparkSession, path: str, schema: StructType) -> Dat
 def start_country_counts(
     decoded: DataFrame, path: str, checkpoint: str, trigger: Trigger = BOUNDED
 ) -> StreamingQuery:
-    """Running count per country; every micro-batch writes the complete table as a
-    snapshot of its own under `path`.
+    """Running count per country."""
+    return start_snapshots(count_by_key(decoded, "country"), path, checkpoint, trigger)
+
+
+def start_snapshots(
+    table: DataFrame, path: str, checkpoint: str, trigger: Trigger = BOUNDED
+) -> StreamingQuery:
+    """Keep a streamed aggregate up to date: every micro-batch writes the complete table
+    as a snapshot of its own under `path`.
 
     Readers take the last complete one. A run empties its own snapshots once
     `KEPT_SNAPSHOTS` newer ones are complete, so that storage stays bounded and a
     reader has that many micro-batches' time to finish.
     """
-    counts = count_by_key(decoded, "country")
     written: list[int] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/snapshot={batch_id}")
         written.append(batch_id)
         if len(written) > KEPT_SNAPSHOTS:
-            nothing = batch.sparkSession.createDataFrame([], COUNT_SCHEMA)
+            nothing = batch.sparkSession.createDataFrame([], batch.schema)
             nothing.write.mode("overwrite").parquet(f"{path}/snapshot={written.pop(0)}")
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        table.writeStream.outputMode("complete")
         .foreachBatch(write_snapshot)
         .option("checkpointLocation", checkpoint)
     )
     return trigger.apply(writer).start()
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete count snapshot; empty when no micro-batch has run yet."""
+def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The latest complete snapshot; empty when no micro-batch has run yet."""
     snapshots = complete_folders(spark, path, "snapshot")
     if not snapshots:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(snapshots[max(snapshots)])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshots[max(snapshots)])
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete counts per country."""
+    return read_snapshot(spark, path, COUNT_SCHEMA)
 
 
 @dataclass(frozen=True)
