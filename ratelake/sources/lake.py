@@ -90,7 +90,8 @@ def scan_lake(spark: SparkSession, root: str, folder: str | None = None) -> Data
 def scan_lake_country(spark: SparkSession, root: str, country: str) -> DataFrame:
     """One country's lake rows; only that country's folders are listed and read."""
     folder = "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in country or EMPTY_TEXT_MARK)
-    return scan_lake(spark, root, f"{root}/batch_id=*/country={folder}")
+    rows = scan_lake(spark, root, f"{root}/batch_id=*/country={folder}")
+    return rows.where(F.col("country") == F.lit(country))
 
 
 def scan_lake_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:

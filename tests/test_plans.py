@@ -30,6 +30,8 @@ def test_lake_country_read_prunes_folders(spark):
     plan = plan_text(lake_io.scan_lake_country(spark, f"{root}/lake", "Italy"))
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
     assert filters and "country#" in filters[0] and "Italy" in filters[0]
+    files = lake_io.scan_lake_country(spark, f"{root}/lake", "Italy").inputFiles()
+    assert files and all("/country=Italy/" in f for f in files)
     files = lake_io.scan_lake_batch(spark, f"{root}/lake", 0).inputFiles()
     assert files and all("/batch_id=0/" in f for f in files)
 
