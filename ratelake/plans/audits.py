@@ -33,11 +33,14 @@ CONTENT_COLUMNS = RAW_COLUMNS[3:]
 
 
 def scan_committed(spark: SparkSession, lake_root: str, commit_log: I.CommitLog) -> DataFrame:
-    """Lake rows of committed batches only (batch_id = a committed run's start_row)."""
+    """Lake rows of committed batches only (batch_id = a committed run's start_row).
+
+    The batch ids go to every task, so the lake's rows are filtered where they are read.
+    """
     committed = commit_log.entries().where(F.col("status") == "committed")
-    return lake_io.scan_lake(spark, lake_root).join(
-        committed.select(F.col("start_row").alias("batch_id")), "batch_id", "left_semi"
-    ).select(*LAKE_COLUMNS)
+    batches = committed.select(F.col("start_row").alias("batch_id")).distinct()
+    lake = lake_io.scan_lake(spark, lake_root)
+    return lake.join(F.broadcast(batches), "batch_id", "left_semi").select(*LAKE_COLUMNS)
 
 
 def missing_reasons(rows: DataFrame) -> DataFrame:

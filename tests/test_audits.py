@@ -41,6 +41,18 @@ def test_uncommitted_batch_is_hidden(spark):
     assert A.scan_committed(spark, lake, etl.commit_log).where(f"batch_id = {batch}").count() > 0
 
 
+def test_committed_rows_are_filtered_where_they_are_read(spark):
+    from ratelake.plans import incremental as I
+
+    rows, history = I.source_tables(spark, data_dir("sf0.001"))
+    root = A.new_run_dir(spark, "committed-test")
+    log = I.CommitLog(spark, f"{root}/commit_log", history)
+    I.backfill_lake(rows, log, I.EtlPaths.under(root))
+    committed = A.scan_committed(spark, f"{root}/lake", log)
+    plan = committed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "rightHint=(strategy=broadcast)" in plan
+
+
 def test_duplicate_lines_on_made_up_rows(spark):
     # Made-up lines: two groups of copies, one with nulls, and a near copy.
     rows = spark.createDataFrame(
