@@ -65,18 +65,36 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert not pf.filter_by_perplexity(docs, labels.limit(0)).where("kept").count()
 
 
-def test_trusted_text_of_random_characters_is_learned_within_bounds(spark):
+def test_trusted_text_of_random_characters_is_learned_within_bounds(spark, monkeypatch):
     # Made-up base64: almost every run of bytes is a new n-gram.
     noise = [base64.b64encode(random.Random(i).randbytes(60_000)).decode() for i in range(20)]
     docs = documents(spark, [*noise, *(prose(i, 60) for i in range(40)), None, ""])
-    learned = pf.stretches(docs, 200_000).collect()
-    assert 120_000 < sum(len(r["text"]) for r in learned) < 280_000
-    everything = pf.stretches(docs).collect()
-    assert sum(len(r["text"]) for r in everything) == sum(len(r["text"] or "") for r in docs.collect())
+    counts = docs.select("text").mapInArrow(pf.count_ngrams, "gram long, times long")
+    n_bytes = sum(len(r["text"] or "") for r in docs.collect())
+    assert counts.agg({"times": "sum"}).first()[0] == n_bytes > 1_600_000
+    rows = pf.checkpointed(pf.kneser_ney(docs))
+    whole = {r["doc_id"]: r["perplexity"] for r in pf.perplexities(docs, rows).collect()}
+    assert len(whole) == 62 and [i for i, p in whole.items() if p is None] == [60, 61]
+    monkeypatch.setattr(pf, "PART_ROWS", 1_500_000)
+    parts = pf.model_parts(rows)
+    assert len(parts) > 1 and parts[0][0] == 0 and parts[-1][1] == pf.PAIRS
+    for first, end in parts:
+        assert rows.where(pf.pair_before().between(first, end - 1)).count() < 1_600_000
+    in_parts = pf.perplexities(docs.union(docs), rows).collect()
+    assert len(in_parts) == 124
+    assert all(r["perplexity"] == pytest.approx(whole[r["doc_id"]]) for r in in_parts)
     labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
     assert pf.filter_by_perplexity(docs, labels).where("perplexity is not null").count() == 60
 
 
+def test_long_texts_are_cut_between_ngrams_only(monkeypatch):
+    text = prose(3, 50).encode()
+    whole = pf.ngrams(np.frombuffer(text, np.uint8), pf.ORDER)
+    for size in (1, 3, 7, 100):
+        monkeypatch.setattr(pf, "BYTES_AT_ONCE", size)
+        assert np.array_equal(np.concatenate(list(pf.ngram_runs(text))), whole)
+
+
 def test_repeated_rows_are_all_returned(spark):
     docs = documents(spark, [prose(i, 40) for i in range(30)])
     labels = spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int")
