landing_to_listing_reconcile: cut each CSV export into records once

Symptom: landing_to_listing_reconcile takes 591 CPU seconds a GB, most of them in the tasks that parse the CSV exports, and these tasks grow with the files.
Evidence: The plan holds the regular expression that cuts a file into records six times: once to parse, and five times in filters that Spark moved below the parsing or added there.
Fix: Files without data records drop out where records become rows, so no filter on the number of records is left to repeat the cut.
Effect: at 1 GB of input CPU 352 -> 277 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 984 -> 681 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 53 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 335 -> 226 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -77,12 +77,13 @@ def parse_csv_exports(
         F.regexp_extract_all(content, F.lit(CSV_RECORD), 0).alias("_records"),
     )
     with_header = records.select(
-        "file_path",
-        _fields(F.element_at("_records", 1)).alias("_header"),
-        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
-    ).where(F.size("_records") > 1)
+        "file_path", _fields(F.get("_records", F.lit(0))).alias("_header"), "_records"
+    )
+    # Files without data records give no rows here. Spark would put a filter for them, and one
+    # that it adds if this slice is a column, before the cut, and so cut each file repeatedly.
+    data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
     exploded = with_header.select(
-        "file_path", "_header", F.posexplode("_data").alias("record_no", "_record")
+        "file_path", "_header", F.posexplode(data).alias("record_no", "_record")
     )
     return _named_columns(exploded, numbers)
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from support import data_dir, normalise
 from ratelake.schemas import CSV_EXPORT_COLUMNS, NUMERIC_TEXT_COLUMNS
-from ratelake.sources.landing_csv import landing_files, landing_records, parse_csv_exports, read_large_exports
+from ratelake.sources.landing_csv import (
+    CSV_RECORD,
+    landing_files,
+    landing_records,
+    parse_csv_exports,
+    read_large_exports,
+)
 
 NUM = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
@@ -92,7 +98,7 @@ def test_edge_files(spark):
         ("c.csv", header),
         ("d.csv", ""),
     ]
-    df = spark.createDataFrame(files, "file_path string, content string")
+    df = spark.createDataFrame([*files, ("e.csv", None)], "file_path string, content string")
     got = normalise(parse_csv_exports(df).collect())
     assert got == normalise(expected_rows(files))
     by_key = {(r[0], r[1]): r for r in got}
@@ -102,6 +108,12 @@ def test_edge_files(spark):
     assert len(got) == 3
 
 
+def test_each_file_is_cut_into_records_once(spark):
+    df = spark.createDataFrame([], "file_path string, content string")
+    plan = parse_csv_exports(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(CSV_RECORD) == 1
+
+
 def test_folder_reader_matches_text_parser(spark, tmp_path):
     from ratelake.sources.landing_csv import read_landing_folder
 
