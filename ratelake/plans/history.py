listing_history: one shuffle for a load and one sort for the versions

Symptom: listing_history shuffles 243 MB for 19 MB of input, and a task that works out versions needs 53 MB of memory for 7.5 MB of shuffled rows.
Evidence: A load shuffles the full lines three times: to drop repeats among the new ones, to merge them with the stored ones, and to deal them to bucket files. Reading the versions shuffles them once more and sorts them three times.
Fix: A load deals its lines out once, by ranges of bucket, listing and time; repeats go out there, and the result is written as it is. Files then hold a listing's scrapes side by side, which shuffle smaller. Window functions over one order give the versions.
Effect: at 1 GB of input CPU 415 -> 451 s, shuffle 2.66 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.38 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 419 -> 151 MB; at 6 GB of input CPU 1393 -> 1252 s, shuffle 16.32 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 421 -> 468 s, shuffle 2.66 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.38 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 386 -> 151 MB.

@@ -21,14 +21,18 @@ from ratelake.session import checkpointed, new_run_dir, read_table
 from ratelake.sources.folders import complete_folders, partition_folders
 
 BUCKETS = 16
+STORE_ORDER = ["bucket", "listing_ref", "scraped_at"]
 STATE_COLUMNS = [c for c in CSV_EXPORT_COLUMNS if c != "listing_ref"]
 
 
 def one_line_per_scrape(lines: DataFrame) -> DataFrame:
-    """Of lines with the same listing and scrape time, the one with the greatest line_id."""
+    """Of lines with the same listing and scrape time, the one with the greatest line_id.
+
+    Each task gets a range of the store's order, so the result can be written by bucket as
+    it is, and a listing with very many scrapes is dealt to several tasks.
+    """
     newest = F.max_by(F.struct(*LINE_SCHEMA.names), "line_id").alias("line")
-    known = lines.where(F.col("listing_ref").isNotNull())
-    return known.groupBy("listing_ref", "scraped_at").agg(newest).select("line.*")
+    return lines.repartitionByRange(*STORE_ORDER).groupBy(*STORE_ORDER).agg(newest).select("line.*", "bucket")
 
 
 class ListingHistory:
@@ -54,17 +58,16 @@ class ListingHistory:
 
     def load(self, lines: DataFrame) -> None:
         """Add lines, in any order and any number of times."""
-        bucket = F.pmod(F.hash("listing_ref"), F.lit(self.buckets)).alias("bucket")
-        new = checkpointed(one_line_per_scrape(lines))
-        touched = [r["bucket"] for r in new.select(bucket).distinct().collect()]
+        bucket = F.pmod(F.hash("listing_ref"), F.lit(self.buckets))
+        # Kept with their repeats, which go out when they are merged with the stored lines.
+        new = checkpointed(lines.where(F.col("listing_ref").isNotNull()).select(*LINE_SCHEMA.names))
+        touched = [r["bucket"] for r in new.select(bucket.alias("bucket")).distinct().collect()]
         if not touched:
             return
         number, current = self._newest()
         stored = self._read([current[b] for b in touched if b in current])
-        merged = one_line_per_scrape(stored.unionByName(new)).select("*", bucket)
-        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.root}/load={number + 1}"
-        )
+        merged = one_line_per_scrape(stored.unionByName(new).withColumn("bucket", bucket))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/load={number + 1}")
 
     def versions(self) -> DataFrame:
         """One row per version: scrapes in a row that show the same values."""
@@ -72,18 +75,23 @@ class ListingHistory:
         scrapes = self._read(list(self._newest()[1].values())).select(
             "listing_ref", "scraped_at", F.struct(*[value(c).alias(c) for c in STATE_COLUMNS]).alias("state")
         )
+        # All windows share one order, so the rows are shuffled and sorted once.
         by_time = Window.partitionBy("listing_ref").orderBy("scraped_at")
-        changed = ~F.col("state").eqNullSafe(F.lag("state").over(by_time))
-        numbered = scrapes.withColumn("changed", changed).withColumn(
-            "version", F.count_if("changed").over(by_time)
+        numbered = scrapes.withColumns(
+            {
+                "changed": ~F.col("state").eqNullSafe(F.lag("state").over(by_time)),
+                "number": F.row_number().over(by_time),
+                "n_in_all": F.count(F.lit(1)).over(Window.partitionBy("listing_ref")),
+            }
         )
-        versions = numbered.groupBy("listing_ref", "version").agg(
-            F.min("scraped_at").alias("valid_from"),
-            F.count(F.lit(1)).alias("n_scrapes"),
-            F.min_by("state", "scraped_at").alias("state"),
+        next_number = F.coalesce(F.lead("number").over(by_time), F.col("n_in_all") + 1)
+        return numbered.where("changed").select(
+            "listing_ref",
+            F.col("scraped_at").alias("valid_from"),
+            F.lead("scraped_at").over(by_time).alias("valid_to"),
+            (next_number - F.col("number")).alias("n_scrapes"),
+            "state.*",
         )
-        valid_to = F.lead("valid_from").over(Window.partitionBy("listing_ref").orderBy("valid_from"))
-        return versions.select("listing_ref", "valid_from", valid_to.alias("valid_to"), "n_scrapes", "state.*")
 
     def as_of(self, time: dt.datetime) -> DataFrame:
         """The listings as they stood at a time."""

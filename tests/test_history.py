@@ -2,7 +2,13 @@ import datetime as dt
 
 import pytest
 
-from ratelake.plans.history import LISTING_VERSIONS_SQL, ListingHistory, listing_versions
+from ratelake.plans.history import (
+    LISTING_VERSIONS_SQL,
+    ListingHistory,
+    listing_versions,
+    one_line_per_scrape,
+)
+from ratelake.plans.scrapes import LINE_SCHEMA
 from ratelake.session import new_run_dir, read_table
 from support import assert_same_rows, data_dir
 
@@ -41,3 +47,24 @@ def test_versions_cover_the_time_without_gaps(spark):
     assert spans() == [(1, 2, 1, 4.0), (2, 3, 1, None), (3, 5, 1, 4.0), (5, None, 2, 5.0)]
     assert [r.avg_rating for r in history.as_of(day(4)).collect()] == [4.0]
     assert history.as_of(dt.datetime(2025, 12, 31)).count() == 0
+
+
+def test_versions_are_shuffled_and_sorted_once(spark):
+    # Made-up scrapes, some without any values.
+    cells = {c: None for c in LINE_SCHEMA.names} | {"listing_ref": "made-up"}
+    lines = [cells | {"line_id": i, "scraped_at": dt.datetime(2026, 1, 1 + i // 2)} for i in range(6)]
+    history = ListingHistory(spark, new_run_dir(spark, "history"), buckets=2)
+    history.load(spark.createDataFrame(lines, LINE_SCHEMA))
+    versions = history.versions()
+    assert [(r.n_scrapes, r.valid_to, r.country) for r in versions.collect()] == [(3, None, None)]
+    plan = history.versions()._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count(" Exchange "), plan.count(" Sort ")) == (1, 1)
+
+
+def test_merge_shuffles_once(spark):
+    # Made-up scrapes: one that comes twice, and one line that a later one replaces.
+    cells = {c: None for c in LINE_SCHEMA.names} | {"listing_ref": "made-up", "scraped_at": dt.datetime(2026, 1, 1)}
+    lines = spark.createDataFrame([cells | {"line_id": i} for i in (1, 2, 2)], LINE_SCHEMA)
+    merged = one_line_per_scrape(lines.selectExpr("*", "pmod(hash(listing_ref), 2) AS bucket"))
+    assert merged._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+    assert "bucket" in merged.columns and [r.line_id for r in merged.collect()] == [2]
